@@ -53,6 +53,4 @@ def score_words(words: DataFrame, model_factory: Callable = hash_model_factory,
     return words.select(column).mapInPandas(score, f"{column} string, sentiment string")
 
 
-def sentiment_of(words_col):
-    """Null words get a null label (used where the model output is joined back)."""
-    return F.when(words_col.isNull(), F.lit(None).cast("string"))
+
