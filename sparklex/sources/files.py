@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Marker for null in delimited files, so that an empty string and a null
+# survive a write and read-back as themselves.
+NULL_MARKER = "\\N"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             sep: str = ",", escape: str = "\\", multi_line: bool = True) -> DataFrame:
+             sep: str = ",", escape: str = "\\", multi_line: bool = True,
+             null_value: str = NULL_MARKER) -> DataFrame:
     """Read headed CSV. Without a schema every column is a nullable string."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", escape) \
-        .option("multiLine", multi_line)
+        .option("multiLine", multi_line).option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -34,10 +40,13 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return read_csv(spark, path, schema=schema, sep="\t")
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """Write headed CSV into a folder, one part per task, overwriting it."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
+              null_value: str = NULL_MARKER) -> None:
+    """Write headed CSV into a folder, one part per task, overwriting it.
+
+    Nulls are written as ``null_value`` and empty strings as ``""``."""
     df.write.mode(mode).option("header", True).option("sep", sep).option("escape", "\\") \
-        .option("quoteAll", False).csv(path)
+        .option("nullValue", null_value).option("emptyValue", '""').csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sparklex.operators import graph as G
 from sparklex.operators import keys as K
+from sparklex.sources.files import NULL_MARKER
 from sparklex.sources.tables import LEXICON_FEED
 from sparklex.sources.workspace import Workspace
 from sparklex.streaming.logs import BatchLog, run_available
@@ -32,7 +33,7 @@ FEED_STRINGS = T.StructType([T.StructField(f.name, T.StringType()) for f in LEXI
 def read_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream headed TSV feed files (all columns strings), oldest file first."""
     reader = spark.readStream.schema(FEED_STRINGS).option("header", True).option("sep", "\t") \
-        .option("escape", "\\").option("multiLine", True)
+        .option("escape", "\\").option("multiLine", True).option("nullValue", NULL_MARKER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
@@ -45,10 +46,18 @@ def typed_feed(rows: DataFrame) -> DataFrame:
         .withColumn("exported_at", F.col("exported_at").cast("timestamp_ntz"))
 
 
-ORDER_TYPE = "struct<arrived_at: timestamp_ntz, file_name: string, line_no: int>"
-VERTEX_LOG = T.StructType.fromDDL(
-    f"label string, value string, properties map<string,string>, _order {ORDER_TYPE}")
-EDGE_LOG = T.StructType.fromDDL("src_label string, src string, rel string, dst_label string, dst string")
+S = T.StringType()
+ORDER_TYPE = T.StructType([T.StructField("arrived_at", T.TimestampNTZType()),
+                           T.StructField("file_name", S), T.StructField("line_no", T.IntegerType())])
+PROPS = T.MapType(S, S)
+
+
+def _fields(*pairs) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in pairs])
+
+
+VERTEX_LOG = _fields(("label", S), ("value", S), ("properties", PROPS), ("_order", ORDER_TYPE))
+EDGE_LOG = _fields(("src_label", S), ("src", S), ("rel", S), ("dst_label", S), ("dst", S))
 
 
 class GraphSink:
@@ -87,12 +96,11 @@ class GraphSink:
         return v.unionByName(e)
 
 
-FIRSTS_LOG = T.StructType.fromDDL(
-    "words string, arrived_at timestamp_ntz, file_name string, line_no int, "
-    + ", ".join(f"{c} string" for c in K.LEXICON_COLUMNS if c != "words"))
-TAGS_LOG = T.StructType.fromDDL(f"words string, pos_tag string, first {ORDER_TYPE}")
-KEYS_LOG = T.StructType.fromDDL("words string, seq long, key string")
-RECORDS_LOG = T.StructType.fromDDL("key string, words string, fields map<string,string>")
+FIRSTS_LOG = _fields(("words", S), *[(f.name, f.dataType) for f in ORDER_TYPE.fields],
+                     *[(c, S) for c in K.LEXICON_COLUMNS if c != "words"])
+TAGS_LOG = _fields(("words", S), ("pos_tag", S), ("first", ORDER_TYPE))
+KEYS_LOG = _fields(("words", S), ("seq", T.LongType()), ("key", S))
+RECORDS_LOG = _fields(("key", S), ("words", S), ("fields", PROPS))
 
 
 class RecordSink:

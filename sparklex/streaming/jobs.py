@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparklex.sources.tables import NEWS_ARTICLES, read_table, table_path
 from sparklex.sources.workspace import Workspace
@@ -54,7 +55,8 @@ def stream_message_tokens(spark: SparkSession, data_dir: str, workspace: Workspa
     return _to_table(tokens, ws, "message_tokens")
 
 
-WORD_COUNTS_LOG = "words string, frequency long"
+WORD_COUNTS_LOG = T.StructType([T.StructField("words", T.StringType()),
+                                T.StructField("frequency", T.LongType())])
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def stream_word_counts(spark: SparkSession, data_dir: str, workspace: Workspace
     ws = workspace or Workspace(spark)
     tokens = TP.message_tokens(TP.decoded(topic_stream(spark, data_dir)))
     counts = tokens.groupBy("words").agg(F.count(F.lit(1)).alias("frequency"))
-    log = BatchLog(spark, ws.path("word_counts"), _schema(WORD_COUNTS_LOG))
+    log = BatchLog(spark, ws.path("word_counts"), WORD_COUNTS_LOG)
     writer = (counts.writeStream.outputMode("update").foreachBatch(lambda df, i: log.write(df, i))
               .option("checkpointLocation", ws.path("checkpoints/word_counts"))
               .trigger(availableNow=True))
@@ -95,11 +97,6 @@ def publish_article_messages(spark: SparkSession, data_dir: str, workspace: Work
     return spark.read.parquet(ws.path("article_topic"))
 
 
-def _schema(ddl: str):
-    from pyspark.sql import types as T
-    return T.StructType.fromDDL(ddl)
-
-
 def lexicon_graph_from_feed(spark: SparkSession, feed_path: str, workspace: Workspace | None = None,
                             trigger: dict | None = None) -> DataFrame:
     """Merge a stream of feed TSV files into the property graph; returns the
