@@ -94,11 +94,12 @@ def family_members(parsed: DataFrame) -> DataFrame:
 
 
 def connected_components(members: DataFrame, pairs: DataFrame, ws: Workspace,
-                         name: str = "families", max_rounds: int = 100) -> DataFrame:
+                         name: str = "families") -> DataFrame:
     """``member, family``: the smallest member of each connected component.
 
     Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes. Edges are made symmetric and
+    neighbours; rounds stop when no label changes, which takes at most the
+    component diameter plus one rounds. Edges are made symmetric and
     de-duplicated once; the label table is written every round.
     """
     sym = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")) \
@@ -106,7 +107,9 @@ def connected_components(members: DataFrame, pairs: DataFrame, ws: Workspace,
         .where(F.col("src") != F.col("dst")).distinct()
     sym = ws.write(sym, f"{name}_edges")
     labels = ws.write(members.select("member", F.col("member").alias("family")), f"{name}_0")
-    for i in range(1, max_rounds + 1):
+    i = 0
+    while True:
+        i += 1
         offers = sym.join(labels.withColumnRenamed("member", "src"), "src") \
             .select(F.col("dst").alias("member"), "family")
         best = labels.unionByName(offers).groupBy("member").agg(F.min("family").alias("family"))

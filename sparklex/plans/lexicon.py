@@ -35,6 +35,23 @@ from sparklex.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB, raw tables as views) for jobs whose result plain SQL
+# states directly; tests compare the jobs with them.
+DISTINCT_ARTICLES_SQL = """
+SELECT article, min(doc_id) AS doc_id, count(*) AS n_rows
+FROM news_articles
+WHERE article IS NOT NULL
+GROUP BY article
+"""
+
+LATEST_DICTIONARY_PAGES_SQL = """
+SELECT fetch_id, url, word, status, fetched_at, body
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM dict_pages
+) WHERE rn = 1
+"""
+
 
 class LexiconRun:
     """One run of the lexicon build over the tables in ``data_dir``."""

@@ -23,6 +23,33 @@ from sparklex.plans.lexicon import LexiconRun
 from sparklex.sources.tables import read_table, spread
 from sparklex.sources.workspace import Workspace
 
+# Reference SQL (DuckDB, raw tables as views) for jobs whose result plain SQL
+# states directly; tests compare the jobs with them.
+VALIDATE_LEXICON_FEED_SQL = """
+SELECT file_name, line_no,
+  CASE
+    WHEN words IS NULL OR words = '' THEN 'no_word'
+    WHEN num_variations IS NOT NULL AND num_variations <> '-'
+         AND NOT regexp_full_match(num_variations, '[0-9]+') THEN 'bad_num_variations'
+    ELSE 'bad_word_length'
+  END AS reason
+FROM lexicon_feed
+WHERE words IS NULL OR words = ''
+   OR (num_variations IS NOT NULL AND num_variations <> '-' AND NOT regexp_full_match(num_variations, '[0-9]+'))
+   OR (word_length IS NOT NULL AND word_length <> '-' AND NOT regexp_full_match(word_length, '[0-9]+'))
+"""
+
+GRAPH_EDGES_SQL = """
+SELECT DISTINCT 'words' AS src_label, words AS src, rel, dst_label, dst
+FROM (
+  SELECT words, 'CAN_BE' AS rel, 'kata_terbitan' AS dst_label, kata_terbitan AS dst FROM lexicon_feed
+  UNION ALL
+  SELECT words, 'IS_A', 'pos_tag', pos_tag FROM lexicon_feed
+  UNION ALL
+  SELECT words, 'HAS_A', 'word_length', word_length FROM lexicon_feed
+) WHERE words IS NOT NULL AND dst IS NOT NULL
+"""
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lexicon_feed")

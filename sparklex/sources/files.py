@@ -53,10 +53,17 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_csv(df, path, sep="\t", mode=mode)
 
 
-def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",") -> str:
+SINGLE_FILE_MAX_ROWS = 5_000_000
+
+
+def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",",
+                       max_rows: int = SINGLE_FILE_MAX_ROWS) -> str:
     """Export a small result as one headed CSV/TSV file named ``file_name``.
 
-    Meant for reports and final small tables: the data goes through one task.
+    Meant for reports and final small tables: the data goes through one task,
+    so the row count is checked first. Above ``max_rows`` the table is written
+    in parallel to the folder ``folder/file_name`` instead (one part per task),
+    and that folder's path is returned.
     Spark writes into a fresh ``folder/_parts_<id>`` folder; its single part
     file is renamed to ``folder/file_name`` and that parts folder, made by this
     call, is removed. An existing ``file_name`` is never replaced.
@@ -70,6 +77,9 @@ def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",
     fs = target_path.getFileSystem(conf)
     if fs.exists(target_path):
         raise FileExistsError(target)
+    if df.count() > max_rows:
+        write_csv(df, target, sep=sep, mode="errorifexists")
+        return target
     write_csv(df.coalesce(1), parts, sep=sep, mode="errorifexists")
     parts_path = jvm.org.apache.hadoop.fs.Path(parts)
     statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(parts + "/part-*"))
