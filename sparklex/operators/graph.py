@@ -32,9 +32,6 @@ DEFAULT_EDGES = (
     ("HAS_A", "word_length"),
 )
 
-VERTEX_TYPE = "struct<label: string, value: string, properties: map<string, string>>"
-
-
 def _props(cols) -> F.Column:
     entries = []
     for c in cols:

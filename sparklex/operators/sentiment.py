@@ -51,6 +51,3 @@ def score_words(words: DataFrame, model_factory: Callable = hash_model_factory,
             yield pd.DataFrame({column: texts, "sentiment": model.predict(texts)})
 
     return words.select(column).mapInPandas(score, f"{column} string, sentiment string")
-
-
-

@@ -9,21 +9,26 @@ lineage is cut: nothing relies on executor-local storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session's ``spark.checkpoint.dir``.
+
+    When the session names none, one is set: a fresh temporary folder in local
+    mode (one machine), else a folder under the shared warehouse directory.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "set spark.checkpoint.dir to a shared folder (HDFS, object store) "
-            "where jobs can write intermediate tables"
-        )
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-")
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

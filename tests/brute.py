@@ -67,10 +67,6 @@ def latest(rows, key, order=("fetched_at", "fetch_id")):
     return {k: v[1] for k, v in best.items()}
 
 
-def py_strip(s):
-    return s.strip()
-
-
 def clean_definition(s):
     s = regex.sub(r"[؀-ۿݐ-ݿ]", "", s)
     s = "".join(ch for ch in s if ch.isalpha() or ch.isnumeric() or ch.isdigit() or ch == "_"
