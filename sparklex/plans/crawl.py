@@ -23,8 +23,8 @@ class CrawlRun:
         self.site = site
 
     def pages(self) -> DataFrame:
-        return self.ws.stage("site_pages_latest", lambda: spread(
-            C.latest_site_pages(read_table(self.spark, self.data_dir, "site_pages"))))
+        raw = read_table(self.spark, self.data_dir, "site_pages")
+        return self.ws.stage("site_pages_latest", lambda: spread(C.latest_site_pages(raw), scan=raw))
 
     def categories(self) -> DataFrame:
         return C.category_links(self.pages(), self.site)

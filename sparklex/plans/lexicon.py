@@ -73,7 +73,8 @@ class LexiconRun:
     # -- stages -------------------------------------------------------------
     def documents(self) -> DataFrame:
         """Distinct articles, spread over the cluster for the regex work."""
-        return spread(TK.distinct_documents(self.articles()))
+        arts = self.articles()
+        return spread(TK.distinct_documents(arts), scan=arts)
 
     def tokens(self) -> DataFrame:
         return self.ws.stage("tokens", lambda: TK.explode_words(TK.clean_articles(self.documents())))
@@ -84,7 +85,7 @@ class LexiconRun:
     def parsed_pages(self) -> DataFrame:
         return self.ws.stage(
             "dictionary_pages_parsed",
-            lambda: D.parse_pages(spread(D.latest_pages(self.dict_pages()))),
+            lambda: D.parse_pages(spread(D.latest_pages(self.dict_pages()), scan=self.dict_pages())),
         )
 
     def pages_by_word(self) -> DataFrame:

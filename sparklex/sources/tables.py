@@ -69,15 +69,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a narrow scan enough partitions to keep every core busy.
-
-    Large Parquet inputs already split into many row groups; a table stored as
-    one row group scans as one task, which would serialize the regex and parse
-    work that follows. Only then is a round-robin repartition added.
+def spread(df: DataFrame, scan: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Give work over a narrow input enough partitions to keep every core busy.
+
+    Large Parquet inputs split into many row groups; a table stored as one row
+    group scans as one task, and after a shuffle adaptive execution coalesces
+    such a small input into a few partitions, which would serialize the
+    CPU-heavy regex and parse work that follows. The decision looks at the raw
+    ``scan`` (``df`` itself when it is a scan): counting a scan's partitions
+    plans file splits only, whereas counting them on a plan with a shuffle
+    would run that shuffle. Only a narrow scan gets a round-robin repartition.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
