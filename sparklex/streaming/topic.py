@@ -63,3 +63,18 @@ def to_messages(articles: DataFrame) -> DataFrame:
     return articles.where(F.col("article").isNotNull()).select(
         "doc_id", msg.alias("message")).where(F.col("message") != M.END_MARKER) \
         .select("doc_id", F.col("message").cast("binary").alias("value"))
+
+
+def publish_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str, trigger: dict | None = None):
+    """Publish ``doc_id, value`` messages to a Kafka topic (key = doc_id).
+
+    Needs the Spark Kafka connector on the cluster; works for batch and
+    streaming DataFrames (a stream needs ``checkpoint``).
+    """
+    out = messages.select(F.col("doc_id").cast("string").alias("key"), "value")
+    if not out.isStreaming:
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        return None
+    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("topic", topic).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
