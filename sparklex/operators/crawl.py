@@ -1,10 +1,11 @@
 """Extract category links, article links and article text from a site crawl.
 
 Pages are parsed by Arrow-batched pandas UDFs that return plain arrays of
-strings; positions, filters, de-duplication, the walk order across categories
-and the per-crawl article budget are Spark expressions, joins and a
-rank-limited window (which Spark limits per group on the map side, so a crawl
-with millions of links never sends them all to one task).
+strings; positions, filters and per-page de-duplication are array
+expressions within each page's row, and the walk order across categories and
+the per-crawl article budget are joins and a rank-limited window (which Spark
+limits per group on the map side, so a crawl with millions of links never
+sends them all to one task).
 """
 
 from __future__ import annotations
@@ -24,21 +25,26 @@ MAX_ARTICLES = 999
 _STRINGS = T.ArrayType(T.StringType())
 
 
-@F.pandas_udf(_STRINGS)
-def menu_names(bodies: pd.Series) -> pd.Series:
+# The parsers are pure, but are declared non-deterministic so that the
+# optimizer never copies a parse into a pushed-down filter (which would parse
+# every page twice).
+def _menu_names(bodies: pd.Series) -> pd.Series:
     return pd.Series([html.menu_category_names(b) if isinstance(b, str) else None for b in bodies])
 
 
-@F.pandas_udf(_STRINGS)
-def hrefs(bodies: pd.Series) -> pd.Series:
+def _hrefs(bodies: pd.Series) -> pd.Series:
     return pd.Series([html.link_hrefs(b) if isinstance(b, str) else None for b in bodies])
 
 
-@F.pandas_udf(_STRINGS)
-def paragraphs(bodies: pd.Series) -> pd.Series:
+def _paragraphs(bodies: pd.Series) -> pd.Series:
     return pd.Series([html.article_paragraphs(b) if isinstance(b, str) else None for b in bodies])
 
 
+menu_names = F.pandas_udf(_menu_names, _STRINGS).asNondeterministic()
+hrefs = F.pandas_udf(_hrefs, _STRINGS).asNondeterministic()
+paragraphs = F.pandas_udf(_paragraphs, _STRINGS).asNondeterministic()
+
+
 def latest_site_pages(site_pages: DataFrame) -> DataFrame:
     """The latest fetch of every url within each crawl."""
     return latest_by(site_pages, ["crawl_id", "url"])
@@ -56,16 +62,18 @@ def category_links(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 def article_links(pages: DataFrame, site: str = SITE) -> DataFrame:
     """``crawl_id, page_url, link_pos, article_url``: distinct article hrefs per
-    page, ranked by first appearance."""
+    page, ranked by first appearance.
+
+    A page's links come from one parsed body, so filtering and de-duplication
+    happen inside the row (``array_distinct`` keeps first appearances in
+    order); no shuffle is needed.
+    """
     prefix = site + "/article/"
+    kept = F.array_distinct(F.filter(hrefs("body"), lambda h: h.startswith(prefix)))
     links = pages.where(is_ok(F.col("status"))).select(
-        "crawl_id", F.col("url").alias("page_url"), F.posexplode(hrefs("body")).alias("i", "href"))
-    kept = links.where(F.col("href").startswith(prefix)) \
-        .groupBy("crawl_id", "page_url", "href").agg(F.min("i").alias("first"))
-    w = Window.partitionBy("crawl_id", "page_url").orderBy("first")
-    return kept.select(
-        "crawl_id", "page_url", F.row_number().over(w).cast("int").alias("link_pos"),
-        F.col("href").alias("article_url"))
+        "crawl_id", F.col("url").alias("page_url"), F.posexplode(kept).alias("i", "article_url"))
+    return links.select("crawl_id", "page_url", (F.col("i") + 1).cast("int").alias("link_pos"),
+                        "article_url")
 
 
 def article_text(pages: DataFrame) -> DataFrame:

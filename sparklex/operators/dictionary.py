@@ -33,13 +33,17 @@ _EMPTY = {"definition": None, "no_thesaurus": None, "pos_raw": None, "bold": Non
           "has_derived": None, "derived": None}
 
 
-@F.pandas_udf(PAGE_FIELDS)
-def page_fields(bodies: pd.Series) -> pd.DataFrame:
+def _page_fields(bodies: pd.Series) -> pd.DataFrame:
     """Raw dictionary fields of each page body (null body -> null fields)."""
     rows = [html.dictionary_fields(b) if isinstance(b, str) else _EMPTY for b in bodies]
     return pd.DataFrame(rows, columns=[f.name for f in PAGE_FIELDS.fields])
 
 
+# Pure, but declared non-deterministic so that the optimizer never copies the
+# parse into another expression (each page is parsed exactly once).
+page_fields = F.pandas_udf(_page_fields, PAGE_FIELDS).asNondeterministic()
+
+
 def is_ok(status: Column) -> Column:
     """HTTP 200; a failed request (null status) is not."""
     return F.coalesce(status == 200, F.lit(False))

@@ -212,14 +212,28 @@ def fetch_definitions(spark: SparkSession, data_dir: str, export: bool = True) -
 
 
 def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per occurrence and tag with the tag's frequency band."""
+    """One row per occurrence and tag with the tag's frequency band; also
+    writes the word-frequency and tag-distribution reports."""
     run = LexiconRun(spark, data_dir)
-    return run.ws.stage("dictionary_tagged", lambda: run.occurrences(L.TAG_COLUMNS))
+    tagged = run.ws.stage("dictionary_tagged", lambda: run.occurrences(L.TAG_COLUMNS))
+    wt = run.word_tags()
+    freq = R.word_frequency(wt)
+    run.ws.write(freq, "reports/word_frequency")
+    run.ws.write(R.most_common_words(freq).unionByName(R.least_common_words(freq).withColumn(
+        "rank", -F.col("rank"))), "reports/extreme_words")
+    run.ws.write(R.pos_distribution(wt), "reports/pos_distribution")
+    return tagged
 
 
 def analyse_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds root and derived words; also writes derivation coverage and the
+    histogram of derived-word counts."""
     run = LexiconRun(spark, data_dir)
-    return run.ws.stage("dictionary_morphology", lambda: run.occurrences(L.MORPHOLOGY_COLUMNS))
+    morph = run.ws.stage("dictionary_morphology", lambda: run.occurrences(L.MORPHOLOGY_COLUMNS))
+    wt = run.word_tags()
+    run.ws.write(R.derivation_coverage(wt), "reports/derivation_coverage")
+    run.ws.write(R.derivation_histogram(wt), "reports/derivation_histogram")
+    return morph
 
 
 def analyse_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
