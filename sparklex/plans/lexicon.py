@@ -219,8 +219,8 @@ def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
     wt = run.word_tags()
     freq = R.word_frequency(wt)
     run.ws.write(freq, "reports/word_frequency")
-    run.ws.write(R.most_common_words(freq).unionByName(R.least_common_words(freq).withColumn(
-        "rank", -F.col("rank"))), "reports/extreme_words")
+    run.ws.write(R.most_common_words(freq), "reports/most_common_words")
+    run.ws.write(R.least_common_words(freq), "reports/least_common_words")
     run.ws.write(R.pos_distribution(wt), "reports/pos_distribution")
     return tagged
 
