@@ -129,7 +129,8 @@ def clean_tokenize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     logs the token count."""
     run = LexiconRun(spark, data_dir)
     tokens = run.tokens()
-    log.info("token count: %d", tokens.count())
+    count = run.ws.write(R.token_count(tokens), "reports/token_count")
+    log.info("token count: %d", count.first()[0])
     return tokens
 
 
@@ -237,10 +238,11 @@ def analyse_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyse_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adds word length and band; written longest first."""
+    """Adds word length and band; written, and returned, longest first."""
     run = LexiconRun(spark, data_dir)
-    return run.ws.stage(
+    written = run.ws.stage(
         "dictionary_length", lambda: L.sort_longest_first(run.occurrences(L.LENGTH_COLUMNS)))
+    return L.sort_longest_first(written)
 
 
 def word_sentiment(spark: SparkSession, data_dir: str, model_factory: Callable = hash_model_factory) -> DataFrame:
