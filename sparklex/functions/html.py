@@ -4,8 +4,8 @@ Pages are parsed with the standard library's ``html.parser`` into a light
 element tree. Tree building follows the HTML rules that matter for news and
 dictionary pages: void elements never hold children, an open ``p`` is closed
 by the next ``p`` or block-level start tag, an open ``li`` by the next ``li``,
-and ``script``/``style`` content is raw text (a ``</p>`` inside a script is
-not markup).
+a ``</p>`` with no open ``p`` is an empty paragraph, and ``script``/``style``
+content is raw text (a ``</p>`` inside a script is not markup).
 
 "Text" of an element means its text nodes, each stripped of surrounding
 whitespace, concatenated with no separator.
@@ -117,6 +117,10 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_endtag(self, tag):
+        if tag == "p" and not any(el.tag == "p" for el in self.stack[1:]):
+            # A stray </p> stands for an empty paragraph, as in HTML.
+            self.stack[-1].children.append(Element("p", {}, self.stack[-1]))
+            return
         self._close(tag)
 
     def handle_data(self, data):
