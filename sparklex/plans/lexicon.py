@@ -2,10 +2,9 @@
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. A
 ``LexiconRun`` holds one run's workspace: each stage (tokens, vocabulary,
-parsed dictionary pages, sentiment scores, word table, word-tag table) is
-written once to the shared workspace and read back, so later stages read
-Parquet rather than recompute, and a lost executor costs one stage, not the
-whole lineage.
+parsed dictionary pages, sentiment scores, word-tag table) is written once to
+the shared workspace and read back, so later stages read Parquet rather than
+recompute, and a lost executor costs one stage, not the whole lineage.
 
 Stage flow::
 
@@ -98,11 +97,10 @@ class LexiconRun:
         )
 
     def words(self, with_sentiment: bool = False) -> DataFrame:
-        if with_sentiment:
-            return self.ws.stage("lexicon_words_scored", lambda: L.word_table(
-                self.vocabulary(), self.pages_by_word(), self.sentiment()))
-        return self.ws.stage("lexicon_words", lambda: L.word_table(
-            self.vocabulary(), self.pages_by_word()))
+        """Every lexicon field per word: a vocabulary-sized join over written
+        stages, recomputed where needed rather than written."""
+        return L.word_table(self.vocabulary(), self.pages_by_word(),
+                            self.sentiment() if with_sentiment else None)
 
     def word_tags(self, with_sentiment: bool = False) -> DataFrame:
         name = "lexicon_word_tags_scored" if with_sentiment else "lexicon_word_tags"
