@@ -236,11 +236,12 @@ def analyse_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyse_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adds word length and band; written, and returned, longest first."""
+    """Adds word length and band; the table is written longest first (range
+    partitions in order, each sorted). Callers that need the order on reading
+    back sort again with ``sort_longest_first``."""
     run = LexiconRun(spark, data_dir)
-    written = run.ws.stage(
+    return run.ws.stage(
         "dictionary_length", lambda: L.sort_longest_first(run.occurrences(L.LENGTH_COLUMNS)))
-    return L.sort_longest_first(written)
 
 
 def word_sentiment(spark: SparkSession, data_dir: str, model_factory: Callable = hash_model_factory) -> DataFrame:
