@@ -6,8 +6,8 @@ function of the word alone, so all enrichment happens on the vocabulary
 The band of a tag depends on how many tagged occurrences it has, which is the
 sum of ``n`` over the words carrying it, so it is also computed at word grain.
 Only the final step joins the word-level table back to the occurrences; that
-join is skewed (a handful of words hold a large share of all tokens), which
-adaptive query execution splits at run time.
+join is skewed (a handful of words hold a large share of all tokens), so the
+few frequent words are salted across several join keys.
 """
 
 from __future__ import annotations
@@ -97,10 +97,46 @@ def word_tag_table(words: DataFrame) -> DataFrame:
     return exploded.join(bands, "pos_tag", "left")
 
 
-def to_occurrences(tokens: DataFrame, word_level: DataFrame, columns) -> DataFrame:
-    """Join word-level fields back to every occurrence ``(doc_id, pos, words)``."""
+HOT_SHARE = 0.001
+MAX_SALTS = 256
+
+
+def hot_words(vocab: DataFrame, share: float = HOT_SHARE, max_salts: int = MAX_SALTS) -> DataFrame:
+    """``words, salts`` for words holding more than ``share`` of all occurrences.
+
+    There are fewer than ``1 / share`` such words, so the table is small by
+    construction and safe to broadcast. A word gets one salt per ``share`` of
+    the occurrences it holds (at most ``max_salts``).
+    """
+    total = vocab.agg(F.sum("n").alias("_total"))
+    # one-row table: broadcasting it is bounded.
+    return vocab.crossJoin(F.broadcast(total)) \
+        .where(F.col("n") > F.col("_total") * share) \
+        .select("words", F.least(F.lit(max_salts),
+                                 F.ceil(F.col("n") / (F.col("_total") * share))).cast("int").alias("salts"))
+
+
+def to_occurrences(tokens: DataFrame, word_level: DataFrame, columns,
+                   vocab: DataFrame | None = None) -> DataFrame:
+    """Join word-level fields back to every occurrence ``(doc_id, pos, words)``.
+
+    With ``vocab`` (``words, n``), frequent words are salted: their occurrences
+    are spread over ``salts`` join keys by a hash of the occurrence, and their
+    word-level rows are repeated once per salt, so no join task receives all
+    occurrences of one word.
+    """
     cols = [c for c in columns if c not in ("doc_id", "pos", "words")]
-    return tokens.join(word_level.select("words", *cols), "words", "inner") \
+    words = word_level.select("words", *cols)
+    if vocab is None:
+        return tokens.join(words, "words", "inner").select("doc_id", "pos", "words", *cols)
+    hot = F.broadcast(hot_words(vocab))
+    salted_tokens = tokens.join(hot, "words", "left").withColumn(
+        "_salt", F.when(F.col("salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("doc_id", "pos"), F.col("salts")).cast("int"))).drop("salts")
+    salted_words = words.join(hot, "words", "left").withColumn(
+        "_salt", F.explode(F.when(F.col("salts").isNull(), F.array(F.lit(0)))
+                           .otherwise(F.sequence(F.lit(0), F.col("salts") - 1)))).drop("salts")
+    return salted_tokens.join(salted_words, ["words", "_salt"], "inner") \
         .select("doc_id", "pos", "words", *cols)
 
 
@@ -112,11 +148,11 @@ SENTIMENT_COLUMNS = LENGTH_COLUMNS + ("sentiment",)
 LEXICON_COLUMNS = SENTIMENT_COLUMNS[2:]
 
 
-def attach_definitions(tokens: DataFrame, words: DataFrame) -> DataFrame:
+def attach_definitions(tokens: DataFrame, words: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     return to_occurrences(
         tokens, words.withColumnRenamed("definition", "_d")
         .withColumnRenamed("lookup_definition", "definition"),
-        DEFINITION_COLUMNS)
+        DEFINITION_COLUMNS, vocab)
 
 
 def sort_longest_first(df: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ class LexiconRun:
         return self.ws.stage(name, lambda: L.word_tag_table(self.words(with_sentiment)))
 
     def occurrences(self, columns, with_sentiment: bool = False) -> DataFrame:
-        return L.to_occurrences(self.tokens(), self.word_tags(with_sentiment), columns)
+        return L.to_occurrences(self.tokens(), self.word_tags(with_sentiment), columns, self.vocabulary())
 
     def export(self, df: DataFrame, file_name: str, sep: str = ",") -> str:
         return export_single_file(df, self.ws.path("exports"), file_name, sep=sep)
@@ -204,7 +204,7 @@ def fetch_definitions(spark: SparkSession, data_dir: str, export: bool = True) -
     """Every occurrence with its dictionary definition; writes the dictionary
     table and exports it as one named CSV file."""
     run = LexiconRun(spark, data_dir)
-    out = run.ws.stage("dictionary", lambda: L.attach_definitions(run.tokens(), run.words()))
+    out = run.ws.stage("dictionary", lambda: L.attach_definitions(run.tokens(), run.words(), run.vocabulary()))
     if export:
         run.export(out, "dictionary.csv")
     return out
