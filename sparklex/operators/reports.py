@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparklex.operators.lexicon import NO_TAG, with_rank
+from sparklex.operators.lexicon import NO_TAG, to_occurrences, with_rank
 
 
 def token_count(tokens: DataFrame) -> DataFrame:
@@ -62,14 +62,16 @@ def derivation_histogram(word_tags: DataFrame) -> DataFrame:
             .orderBy("num_variations"))
 
 
-def most_derived_words(word_tags: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Occurrence rows whose word has the most derived forms (none if that is 0)."""
+def most_derived_words(word_tags: DataFrame, tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+    """Occurrence rows whose word has the most derived forms (none if that is 0).
+
+    ``vocab`` (``words, n``) lets the fan-out to occurrences salt frequent words."""
     top = word_tags.agg(F.max("num_variations").alias("_max"))
     # one-row table: broadcasting it is bounded.
     best = word_tags.crossJoin(F.broadcast(top)) \
         .where((F.col("num_variations") == F.col("_max")) & (F.col("_max") > 0)) \
         .select("words", "pos_tag", "kata_terbitan", "num_variations")
-    return tokens.join(best, "words").select(
+    return to_occurrences(tokens, best, ("pos_tag", "kata_terbitan", "num_variations"), vocab).select(
         "doc_id", "pos", "pos_tag", "words", "kata_terbitan", "num_variations")
 
 
@@ -89,8 +91,10 @@ def average_word_length(word_tags: DataFrame) -> DataFrame:
     )
 
 
-def extreme_length_words(word_tags: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Occurrence rows at the greatest and at the smallest word length."""
+def extreme_length_words(word_tags: DataFrame, tokens: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+    """Occurrence rows at the greatest and at the smallest word length.
+
+    ``vocab`` (``words, n``) lets the fan-out to occurrences salt frequent words."""
     ext = word_tags.agg(F.max("word_length").alias("longest"), F.min("word_length").alias("shortest"))
     tagged = F.explode(F.array(
         F.struct(F.lit("longest").alias("extreme"), F.col("longest").alias("len")),
@@ -100,5 +104,5 @@ def extreme_length_words(word_tags: DataFrame, tokens: DataFrame) -> DataFrame:
     targets = F.broadcast(ext.select(tagged.alias("e")).select("e.extreme", "e.len"))
     hits = word_tags.join(targets, word_tags["word_length"] == targets["len"]) \
         .select("extreme", "words", "pos_tag", "word_length")
-    return tokens.join(hits, "words").select(
+    return to_occurrences(tokens, hits, ("extreme", "pos_tag", "word_length"), vocab).select(
         "extreme", "doc_id", "pos", "pos_tag", "words", "word_length")

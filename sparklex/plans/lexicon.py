@@ -302,7 +302,7 @@ def derivation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_derived_words(spark: SparkSession, data_dir: str) -> DataFrame:
     run, wt = _word_tags(spark, data_dir)
-    return R.most_derived_words(wt, run.tokens())
+    return R.most_derived_words(wt, run.tokens(), run.vocabulary())
 
 
 def average_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,4 +311,4 @@ def average_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_length_words(spark: SparkSession, data_dir: str) -> DataFrame:
     run, wt = _word_tags(spark, data_dir)
-    return R.extreme_length_words(wt, run.tokens())
+    return R.extreme_length_words(wt, run.tokens(), run.vocabulary())
