@@ -25,7 +25,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_value: str = NULL_MARKER) -> DataFrame:
     """Read headed CSV. Without a schema every column is a nullable string."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", escape) \
-        .option("multiLine", multi_line).option("nullValue", null_value)
+        .option("multiLine", multi_line).option("nullValue", null_value) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -44,9 +45,11 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
               null_value: str = NULL_MARKER) -> None:
     """Write headed CSV into a folder, one part per task, overwriting it.
 
-    Nulls are written as ``null_value`` and empty strings as ``""``."""
+    Nulls are written as ``null_value`` and empty strings as ``""``; values
+    keep their leading and trailing whitespace (Spark trims it by default)."""
     df.write.mode(mode).option("header", True).option("sep", sep).option("escape", "\\") \
-        .option("nullValue", null_value).option("emptyValue", '""').csv(path)
+        .option("nullValue", null_value).option("emptyValue", '""') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

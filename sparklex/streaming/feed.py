@@ -33,7 +33,8 @@ FEED_STRINGS = T.StructType([T.StructField(f.name, T.StringType()) for f in LEXI
 def read_feed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream headed TSV feed files (all columns strings), oldest file first."""
     reader = spark.readStream.schema(FEED_STRINGS).option("header", True).option("sep", "\t") \
-        .option("escape", "\\").option("multiLine", True).option("nullValue", NULL_MARKER)
+        .option("escape", "\\").option("multiLine", True).option("nullValue", NULL_MARKER) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
