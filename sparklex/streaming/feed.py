@@ -8,10 +8,10 @@ micro-batch is merged through ``foreachBatch`` into replay-safe batch logs
   row that set them) and the distinct edges; the graph is the log compacted by
   ``max_by`` over that order and by ``distinct``. Stream and batch agree
   whatever the micro-batch boundaries.
-* records: per batch, each word's first row, its first-seen tags, keys for
-  words not seen in earlier batches (numbered after the largest key so far,
-  in order of first row), and the upserted records of the words the batch
-  touched. A key, once given, is never changed by a later batch.
+* records: per batch, the first rows of words not seen before, tags not seen
+  before for a word, keys for the new words (numbered after the largest key
+  so far, in order of first row), and the upserted records of the words the
+  batch touched. A key, once given, is never changed by a later batch.
 """
 
 from __future__ import annotations
@@ -120,21 +120,30 @@ class RecordSink:
         return self.existing.unionByName(self.keys.read(before).drop("batch_id"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch; a replay of ``batch_id`` rewrites the same deltas.
+
+        Batches arrive in arrival order, so a word's first row never changes
+        once seen: only first rows of new words and new (word, tag) pairs are
+        logged, which keeps both logs as large as the state, not the history.
+        """
         rows = K.loadable(typed_feed(batch))
-        firsts = K.first_rows(rows)
+        seen = self.firsts.read(before=batch_id).select("words")
+        firsts = K.first_rows(rows).join(seen, "words", "left_anti")
         self.firsts.write(firsts, batch_id)
-        self.tags.write(K.first_seen_tags(rows), batch_id)
+        seen_tags = self.tags.read(before=batch_id).select("words", "pos_tag")
+        self.tags.write(K.first_seen_tags(rows).join(seen_tags, ["words", "pos_tag"], "left_anti"), batch_id)
         ws = Workspace(self.spark, root=f"{self.root}/scratch", name=f"batch-{batch_id}")
         known = self.known_keys(before=batch_id)
-        keyed = K.assign_keys(firsts.select("words", *K.FEED_ORDER), known, K.FEED_ORDER, ws)
+        keyed = K.assign_keys(self.firsts.read(before=batch_id + 1).where(F.col("batch_id") == batch_id)
+                              .select("words", *K.FEED_ORDER), known, K.FEED_ORDER, ws)
         self.keys.write(keyed.where("is_new"), batch_id)
-        touched = firsts.select("words")
+        touched = rows.select("words").distinct()
         all_firsts = K.first_rows(self.firsts.read(before=batch_id + 1).drop("batch_id")
                                   .join(touched, "words", "left_semi"))
         all_tags = self.tags.read(before=batch_id + 1).drop("batch_id").join(touched, "words", "left_semi")
         tags = all_tags.groupBy("words", "pos_tag").agg(F.min("first").alias("first"))
         recs = K.records(all_firsts, K.merged_tags(tags))
-        keys = self.known_keys(before=batch_id + 1)
+        keys = self.known_keys(before=batch_id + 1).join(touched, "words", "left_semi")
         self.records_log.write(recs.join(keys, "words").select("key", "words", "fields"), batch_id)
 
     def records(self) -> DataFrame:
