@@ -20,8 +20,6 @@ from sparklex.operators.dictionary import variation_count
 NOT_FOUND = "Definition not found"
 NO_TAG = "-"
 
-OCCURRENCE_KEYS = ("doc_id", "pos")
-
 
 def word_length(words: Column) -> Column:
     """Length in characters (Unicode code points)."""

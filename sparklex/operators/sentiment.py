@@ -17,7 +17,6 @@ from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 LABELS = ("negative", "neutral", "positive")
 
