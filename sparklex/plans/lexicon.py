@@ -312,3 +312,31 @@ def average_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_length_words(spark: SparkSession, data_dir: str) -> DataFrame:
     run, wt = _word_tags(spark, data_dir)
     return R.extreme_length_words(wt, run.tokens(), run.vocabulary())
+
+
+def definition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary coverage of the corpus per news category.
+
+    Each occurrence's word is ``defined`` (a non-empty cleaned definition),
+    ``no_definition`` (page fetched, nothing usable), ``fetch_failed`` (latest
+    fetch not 200) or ``no_page`` (never looked up). Returns ``category,
+    lookup, occurrences, share`` where share is the fraction of the category's
+    occurrences. Tokens are first reduced to (document, word) counts, so the
+    joins run on far fewer rows than there are occurrences.
+    """
+    run = LexiconRun(spark, data_dir)
+    pages = run.pages_by_word().select(F.col("word").alias("words"), "status", "definition")
+    lookup = (F.when(F.col("status").isNull() & F.col("definition").isNull(), F.lit("no_page"))
+              .when(~F.coalesce(F.col("status") == 200, F.lit(False)), F.lit("fetch_failed"))
+              .when(F.col("definition").isin("-", ""), F.lit("no_definition"))
+              .otherwise(F.lit("defined")))
+    words = run.vocabulary().join(pages, "words", "left").select("words", lookup.alias("lookup"))
+    per_doc = run.tokens().groupBy("doc_id", "words").agg(F.count(F.lit(1)).alias("k"))
+    docs = TK.distinct_documents(read_table(spark, data_dir, "news_articles").select("doc_id", "category"))
+    per_cat = per_doc.join(docs, "doc_id").groupBy("category", "words").agg(F.sum("k").alias("k"))
+    counts = per_cat.join(words, "words").groupBy("category", "lookup") \
+        .agg(F.sum("k").cast("long").alias("occurrences"))
+    totals = counts.groupBy("category").agg(F.sum("occurrences").alias("_total"))
+    return counts.join(totals, "category").select(
+        "category", "lookup", "occurrences",
+        (F.col("occurrences") / F.col("_total")).alias("share"))

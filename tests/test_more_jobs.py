@@ -89,3 +89,28 @@ def test_bands_and_counts(spark, data_dir):
 def test_word_records(spark, data_dir):
     got = {r["words"]: dict(r["fields"]) for r in PS.word_records(spark, data_dir).collect()}
     assert got == {w: f for w, (_, f) in brute.word_store(data_dir).items()}
+
+
+def test_definition_coverage(spark, data_dir):
+    docs = {}
+    for r in brute.table(data_dir, "news_articles", ["doc_id", "category"]):
+        docs.setdefault(r["doc_id"], r["category"])
+    pages = brute.pages_by_word(data_dir)
+
+    def lookup(w):
+        p = pages.get(w)
+        if p is None:
+            return "no_page"
+        if p["status"] != 200:
+            return "fetch_failed"
+        return "no_definition" if p["definition"] in ("-", "") else "defined"
+
+    counts = Counter((docs[d], lookup(w)) for d, _, w in brute.tokens(data_dir))
+    totals = Counter()
+    for (c, _), n in counts.items():
+        totals[c] += n
+    got = {(c, k): (n, s) for c, k, n, s in rows(PL.definition_coverage(spark, data_dir))}
+    assert set(got) == set(counts)
+    for key, n in counts.items():
+        assert got[key][0] == n
+        assert got[key][1] == pytest.approx(n / totals[key[0]])
