@@ -114,3 +114,19 @@ def test_definition_coverage(spark, data_dir):
     for key, n in counts.items():
         assert got[key][0] == n
         assert got[key][1] == pytest.approx(n / totals[key[0]])
+
+
+def test_entity_mentions(spark, data_dir):
+    ents = brute.entities(data_dir)
+    types = {}
+    for t, title, _ in ents:
+        types.setdefault(title, set()).add(t)
+    exp = Counter()
+    for d, p, w in brute.candidates(data_dir):
+        for t in types.get(brute.title(w), ()):
+            exp[(t, brute.title(w), d, p, 1)] += 1
+    for d, p, n, phrase in brute.phrases(data_dir):
+        title = phrase.replace("_", " ")
+        for t in types.get(title, ()):
+            exp[(t, title, d, p, n)] += 1
+    assert Counter(rows(PE.entity_mentions(spark, data_dir))) == exp
