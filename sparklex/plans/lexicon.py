@@ -34,8 +34,8 @@ from sparklex.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Reference SQL (DuckDB, raw tables as views) for jobs whose result plain SQL
-# states directly; tests compare the jobs with them.
+# SQL (DuckDB, raw tables as views) stating what some jobs return; plain SQL
+# can state these results directly, and tests compare the jobs with them.
 DISTINCT_ARTICLES_SQL = """
 SELECT article, min(doc_id) AS doc_id, count(*) AS n_rows
 FROM news_articles

@@ -23,8 +23,8 @@ from sparklex.plans.lexicon import LexiconRun
 from sparklex.sources.tables import read_table, spread
 from sparklex.sources.workspace import Workspace
 
-# Reference SQL (DuckDB, raw tables as views) for jobs whose result plain SQL
-# states directly; tests compare the jobs with them.
+# SQL (DuckDB, raw tables as views) stating what some jobs return; plain SQL
+# can state these results directly, and tests compare the jobs with them.
 VALIDATE_LEXICON_FEED_SQL = """
 SELECT file_name, line_no,
   CASE

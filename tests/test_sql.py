@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against SQL statements of their results, run by DuckDB over the same tables."""
 
 import os
 from collections import Counter
