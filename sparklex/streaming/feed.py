@@ -76,6 +76,13 @@ class GraphSink:
         self.vertex_log.write(last, batch_id)
         self.edge_log.write(G.edges(rows), batch_id)
 
+    def compact(self, through: int) -> None:
+        """Snapshot the graph as of committed batch ``through`` so later reads
+        skip the older deltas."""
+        self.vertex_log.compact(lambda df: df.groupBy("label", "value").agg(
+            F.max_by("properties", "_order").alias("properties"), F.max("_order").alias("_order")), through)
+        self.edge_log.compact(lambda df: df.drop("batch_id").distinct(), through)
+
     def vertices(self) -> DataFrame:
         return self.vertex_log.read().groupBy("label", "value").agg(
             F.max_by("properties", "_order").alias("properties"))
@@ -146,6 +153,12 @@ class RecordSink:
         keys = self.known_keys(before=batch_id + 1).join(touched, "words", "left_semi")
         self.records_log.write(recs.join(keys, "words").select("key", "words", "fields"), batch_id)
 
+    def compact(self, through: int) -> None:
+        """Snapshot the current records as of committed batch ``through``."""
+        latest = F.max_by(F.struct("key", "fields"), "batch_id").alias("r")
+        self.records_log.compact(lambda df: df.groupBy("words").agg(latest).select(
+            F.col("r.key").alias("key"), "words", F.col("r.fields").alias("fields")), through)
+
     def records(self) -> DataFrame:
         """The current record of every word: its latest upsert."""
         latest = F.max_by(F.struct("key", "fields"), "batch_id").alias("r")

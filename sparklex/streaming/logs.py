@@ -33,14 +33,54 @@ class BatchLog:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All deltas (with ``batch_id``), or only those of batches before ``before``."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def _deltas(self) -> DataFrame:
         if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self.root)
+            return self.spark.createDataFrame([], self._full_schema())
+        return self.spark.read.schema(self._full_schema()).parquet(self.root)
+
+    def latest_snapshot(self) -> int | None:
+        """The batch id the newest compaction covers, if any."""
+        folder = f"{self.root}_snapshots"
+        if not path_exists(self.spark, folder):
+            return None
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        done = [st.getPath().getName() for st in fs.listStatus(p)]
+        ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("through=")
+               and path_exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+        return max(ids) if ids else None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All deltas (with ``batch_id``), or only those of batches before ``before``.
+
+        After a compaction, the snapshot stands for every batch it covers (its
+        rows carry that batch id) and only newer deltas are read.
+        """
+        through = self.latest_snapshot()
+        if through is None or (before is not None and before <= through):
+            df = self._deltas()
+        else:
+            snap = self.spark.read.schema(self.schema).parquet(f"{self.root}_snapshots/through={through}") \
+                .withColumn("batch_id", F.lit(through).cast("long"))
+            df = snap.unionByName(self._deltas().where(F.col("batch_id") > through))
         return df if before is None else df.where(F.col("batch_id") < before)
 
+    def compact(self, reduce, through: int) -> None:
+        """Write ``reduce(rows of batches up to through)`` as a snapshot.
+
+        ``reduce`` gets the rows with their ``batch_id`` and must give rows the
+        readers would derive anyway (for example the latest value per key), so
+        reads before and after agree. Compact only committed batches. Deltas
+        are kept; readers simply stop reading the ones the snapshot covers.
+        """
+        rows = self.read(before=through + 1)
+        reduce(rows).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("overwrite").parquet(f"{self.root}_snapshots/through={through}")
+
 
 def run_available(query_writer, timeout_s: float | None = None):
     """Start a ``DataStreamWriter`` that uses an ``availableNow`` trigger and
