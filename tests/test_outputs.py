@@ -67,3 +67,11 @@ def test_delimited_round_trip_keeps_odd_values(spark):
     folder = export_single_file(df.where(F.lit(True)), ws.path("exports"), "big.tsv", sep="\t", max_rows=1)
     assert os.path.isdir(folder.replace("file:", ""))
     assert as_rows(read_tsv(spark, folder, df.schema)) == Counter(rows)
+
+
+def test_command_line_writes_job_result(spark, sf001):
+    from sparklex.__main__ import main
+    ws = Workspace(spark)
+    main(["graph_edges", sf001, "--out", ws.path("edges")])
+    from sparklex.plans import serving
+    assert as_rows(spark.read.parquet(ws.path("edges"))) == as_rows(serving.graph_edges(spark, sf001))
