@@ -151,8 +151,8 @@ def article_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = LexiconRun(spark, data_dir).tokens()
-    return tokens.agg(F.approx_count_distinct("words", 0.01).cast("double").alias("distinct_words"))
+    """HyperLogLog++ estimate of the number of distinct corpus words (1 % RSD)."""
+    return SK.approx_distinct(LexiconRun(spark, data_dir).tokens(), "words")
 
 
 def approx_most_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
