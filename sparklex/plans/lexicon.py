@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklex.operators import dictionary as D
@@ -340,3 +340,30 @@ def definition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(totals, "category").select(
         "category", "lookup", "occurrences",
         (F.col("occurrences") / F.col("_total")).alias("share"))
+
+
+def category_keywords(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 5) -> DataFrame:
+    """The words most over-represented in each news category.
+
+    lift = (share of the category's occurrences) / (share of all occurrences).
+    Per category, the ``k`` words with the highest lift among those seen at
+    least ``min_count`` times there (ties by word). Returns ``category, rank,
+    words, category_count, corpus_count, lift``. The per-category top-k is a
+    rank-limited window, which Spark limits on the map side.
+    """
+    run = LexiconRun(spark, data_dir)
+    per_doc = run.tokens().groupBy("doc_id", "words").agg(F.count(F.lit(1)).alias("k"))
+    docs = TK.distinct_documents(read_table(spark, data_dir, "news_articles").select("doc_id", "category"))
+    per_cat = per_doc.join(docs, "doc_id").groupBy("category", "words") \
+        .agg(F.sum("k").cast("long").alias("category_count"))
+    cat_total = per_cat.groupBy("category").agg(F.sum("category_count").alias("_cat_total"))
+    vocab = run.vocabulary()
+    total = vocab.agg(F.sum("n").alias("_total"))
+    scored = per_cat.where(F.col("category_count") >= min_count) \
+        .join(cat_total, "category").join(vocab.withColumnRenamed("n", "corpus_count"), "words") \
+        .crossJoin(F.broadcast(total)) \
+        .withColumn("lift", (F.col("category_count") / F.col("_cat_total"))
+                    / (F.col("corpus_count") / F.col("_total")))
+    w = Window.partitionBy("category").orderBy(F.desc("lift"), F.asc("words"))
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("category", "rank", "words", "category_count", "corpus_count", "lift")

@@ -130,3 +130,30 @@ def test_entity_mentions(spark, data_dir):
         for t in types.get(title, ()):
             exp[(t, title, d, p, n)] += 1
     assert Counter(rows(PE.entity_mentions(spark, data_dir))) == exp
+
+
+def test_category_keywords(spark, data_dir):
+    docs = {}
+    for r in brute.table(data_dir, "news_articles", ["doc_id", "category"]):
+        docs.setdefault(r["doc_id"], r["category"])
+    toks = brute.tokens(data_dir)
+    corpus = Counter(w for *_, w in toks)
+    per_cat = Counter((docs[d], w) for d, _, w in toks)
+    cat_total = Counter()
+    for (c, _), n in per_cat.items():
+        cat_total[c] += n
+    total = len(toks)
+    best = {}
+    for (c, w), n in per_cat.items():
+        if n >= 5:
+            best.setdefault(c, []).append(((n / cat_total[c]) / (corpus[w] / total), w, n))
+    got = {(c, r): (w, n, m, lift) for c, r, w, n, m, lift in rows(PL.category_keywords(spark, data_dir))}
+    exp = {}
+    for c, lst in best.items():
+        lst.sort(key=lambda x: (-x[0], x[1]))
+        for i, (lift, w, n) in enumerate(lst[:10], 1):
+            exp[(c, i)] = (w, n, corpus[w], lift)
+    assert set(got) == set(exp)
+    for key, (w, n, m, lift) in exp.items():
+        assert got[key][:3] == (w, n, m)
+        assert got[key][3] == pytest.approx(lift)
