@@ -98,10 +98,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def train_quality_model(labelled: DataFrame, labels: DataFrame) -> quality.Model | None:
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model | None:
     """Learn from the labels of three quarters of the documents."""
-    known = labels.where(~held_out(4, 2)).select("doc_id", "quality")
-    return quality.train(labelled.select("doc_id", "text").join(known, "doc_id"))
+    return quality.train(docs, labels.where(~held_out(4, 2)))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, workspace: Works
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines"))
     text = F.when(F.col("removed_lines").isNull(), F.col("text")) \
         .otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), NEW_LINE))
-    packed = docs.select(key, F.struct(*columns).alias("row"), "text").join(removed, "doc", "left")
+    # What to remove grows with the documents, so it isn't left to a broadcast.
+    packed = docs.select(key, F.struct(*columns).alias("row"), "text").join(removed.hint("merge"), "doc", "left")
     return packed.select(
         *[(text if c == "text" else F.col("row")[c]).alias(c) for c in columns],
         F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))

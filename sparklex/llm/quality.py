@@ -5,8 +5,9 @@ bad. A text is cut into blocks, every block is compressed with either
 dictionary, and the difference of the two total sizes, as a share of their sum,
 is turned into the probability of good text by logistic regression.
 
-Training uses a bounded sample of labelled text, chosen by hash: about
-``blocks`` blocks for each dictionary and as many whole texts to calibrate.
+Training uses a bounded sample of labelled documents, chosen by hash: about
+``docs_per_label`` for each label. Half of them give the dictionaries' blocks,
+the other half, as whole texts, calibrates the score.
 """
 
 from __future__ import annotations
@@ -46,29 +47,43 @@ def difference(text: str | None, good: bytes, bad: bytes) -> float:
     return (b - a) / (a + b) if blocks else 0.0
 
 
-def train(labelled: DataFrame, blocks: int = 6_000, dictionary_bytes: int = 100_000) -> Model | None:
-    """Learn from the columns ``text`` and ``quality`` (1 good, 0 bad); rows with
-    a null or an empty text are left out. None unless there is text of both."""
-    known = labelled.select("text", F.col("quality").cast("int").alias("quality")) \
-        .where(F.col("quality").isin(0, 1) & (F.length("text") > 0))
-    sizes = {r[0]: r[1:] for r in known.groupBy("quality").agg(
-        F.sum(F.ceil(F.length("text") / BLOCK)), F.count(F.lit(1))).collect()}
-    if len(sizes) < 2:
+def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000, dictionary_bytes: int = 100_000) -> Model | None:
+    """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``:
+    1 good, 0 bad); rows with a null or an empty text are left out. None unless
+    there is text of both kinds in both halves of the sample."""
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(F.col("quality").isin(0, 1))
+    n = dict(known.groupBy("quality").count().collect())
+    if len(n) < 2:
         return None
-    lot = lambda *of: F.pmod(F.xxhash64(*of), F.lit(1 << 30)) / (1 << 30)
-    share = lambda k: F.when(F.col("quality") == 1, blocks / sizes[1][k]).otherwise(blocks / sizes[0][k])
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(BLOCK))
-    cut = known.select("quality", F.explode(F.transform(starts, lambda i: F.col("text").substr(i, F.lit(BLOCK)))).alias("block"))
-    sample = cut.where(lot("block") < share(0)).toPandas()
-    good, bad = (_dictionary([x.encode() for x in sample["block"][sample["quality"] == q]], dictionary_bytes) for q in (1, 0))
+    # Drawn from the labels alone, so the texts needn't move: the sample is
+    # small enough to go to every task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    drawn = known.where(lot < F.when(F.col("quality") == 1, docs_per_label / n[1]).otherwise(docs_per_label / n[0]))
+    sample = docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(drawn), "doc_id")
+    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
+
+    def cut(batches):
+        for pdf in batches:
+            for q, text in zip(pdf["quality"], pdf["text"]):
+                data = text.encode()
+                # At most 20 blocks of a text, evenly spread, so that no long one dominates.
+                starts = range(0, len(data), BLOCK * max(1, len(data) // (20 * BLOCK)))
+                yield pd.DataFrame({"quality": q, "block": [data[i:i + BLOCK] for i in starts]})
+
+    blocks = sample.where(half == 0).select("quality", "text").mapInPandas(cut, "quality int, block binary").toPandas()
+    kinds = [[bytes(x) for x in blocks["block"][blocks["quality"] == q]] for q in (1, 0)]
+    good, bad = (_dictionary(x, dictionary_bytes) for x in kinds)
 
     @F.pandas_udf("double")
     def differences(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: difference(t, good, bad))
 
-    held = known.where(lot("text", F.lit(1)) < share(1)).select("quality", differences("text").alias("x")).toPandas()
+    held = sample.where(half == 1).select("quality", differences("text").alias("x")).toPandas()
     y = held["quality"].to_numpy(float)
-    weight = np.where(y == 1, max(1, sizes[1][1] / blocks), max(1, sizes[0][1] / blocks))
+    if not all(kinds) or len(set(y)) < 2:
+        return None
+    # Weigh the sample back to the labels' true shares.
+    weight = np.where(y == 1, max(1, n[1] / docs_per_label), max(1, n[0] / docs_per_label))
     return Model(good, bad, *_logistic(held["x"].to_numpy(), y, weight))
 
 

@@ -142,9 +142,10 @@ def test_measures_and_cascade(texts):
 
 
 def test_quality_of_held_out_texts(spark):
-    good = [(1, made_up_text(i)) for i in range(150)]
-    bad = [(0, made_up_text(i).replace(" ", "$$$ ")) for i in range(150)]
-    model = quality.train(spark.createDataFrame([*good, *bad, (None, "x"), (1, None), (0, "")], "quality int, text string"))
+    rows = [(i, q, made_up_text(i) if q else made_up_text(i).replace(" ", "$$$ ")) for q in (0, 1) for i in range(q * 1000, q * 1000 + 150)]
+    rows += [(5000, None, "x"), (5001, 1, None), (5002, 0, "")]
+    labelled = spark.createDataFrame(rows, "doc_id long, quality int, text string")
+    model = quality.train(labelled.drop("quality"), labelled.drop("text"))
     new = [(1, made_up_text(i)) for i in range(500, 540)] + [(0, made_up_text(i).replace(" ", "$$$ ")) for i in range(500, 540)]
     found = spark.createDataFrame([*new, (2, None), (2, "")], "quality int, text string") \
         .select("quality", quality.score(F.col("text"), model).alias("score")).collect()
@@ -153,5 +154,6 @@ def test_quality_of_held_out_texts(spark):
 
 
 def test_quality_without_both_labels(spark, texts):
-    assert quality.train(spark.createDataFrame([(1, "abc")], "quality int, text string")) is None
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    assert quality.train(texts(["abc"]), labels) is None
     assert texts(["a"]).select(quality.score(F.col("text"), None).alias("s")).first().s == 0.5
