@@ -39,7 +39,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    return docs.join(groups.hint("merge"), "doc_id", "left_semi")  # too many to broadcast
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
