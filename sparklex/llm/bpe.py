@@ -94,6 +94,7 @@ class Codec:
         self.pairs = {(ranks[token[:i]], ranks[token[i:]]): rank for token, rank in ranks.items()
                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.merged: dict[str, list[int]] = {}
         self.encode = WordMemo(self.ids).encode
 
     def rank(self, token: bytes) -> int:
@@ -131,7 +132,17 @@ class Codec:
         for piece in self.split(text):
             token = piece.encode()
             known = self.rank(token)
-            out += [known] if known >= 0 else self.merge(token)
+            if known >= 0:
+                out.append(known)
+            elif piece in self.merged:
+                out += self.merged[piece]
+            else:
+                ids = self.merge(token)
+                if len(piece) <= 64:
+                    if len(self.merged) >= REMEMBERED_WORDS // 2:
+                        self.merged.clear()
+                    self.merged[piece] = ids
+                out += ids
         return out
 
 
@@ -177,7 +188,8 @@ def encode(text: Column, ranks: bytes) -> Column:
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(parts), np.int32))
 
-    return ids(text)
+    # Spark would otherwise repeat the encoding for every use of its result.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
