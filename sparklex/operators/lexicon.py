@@ -96,22 +96,20 @@ def word_tag_table(words: DataFrame) -> DataFrame:
 
 
 HOT_SHARE = 0.001
-MAX_SALTS = 256
 
 
-def hot_words(vocab: DataFrame, share: float = HOT_SHARE, max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_words(vocab: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """``words, salts`` for words holding more than ``share`` of all occurrences.
 
     There are fewer than ``1 / share`` such words, so the table is small by
     construction and safe to broadcast. A word gets one salt per ``share`` of
-    the occurrences it holds (at most ``max_salts``).
+    the occurrences it holds.
     """
     total = vocab.agg(F.sum("n").alias("_total"))
     # one-row table: broadcasting it is bounded.
     return vocab.crossJoin(F.broadcast(total)) \
         .where(F.col("n") > F.col("_total") * share) \
-        .select("words", F.least(F.lit(max_salts),
-                                 F.ceil(F.col("n") / (F.col("_total") * share))).cast("int").alias("salts"))
+        .select("words", F.ceil(F.col("n") / (F.col("_total") * share)).cast("int").alias("salts"))
 
 
 def to_occurrences(tokens: DataFrame, word_level: DataFrame, columns,

@@ -9,6 +9,7 @@ records to an external store through a client built once per task.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,11 +90,14 @@ def keyed_records(feed: DataFrame, word_keys: DataFrame, ws: Workspace) -> tuple
 
 def publish_records(records: DataFrame, ws: Workspace, previous: DataFrame | None = None,
                     name: str = "records") -> DataFrame:
-    """Write records under their keys; a new record replaces an older one."""
+    """Write records under their keys; a new record replaces an older one.
+
+    Each version gets a folder of its own, so ``previous`` may be an earlier
+    version in the same workspace and stays readable if the write fails."""
     if previous is not None:
         kept = previous.join(records.select("key"), "key", "left_anti")
         records = kept.unionByName(records)
-    return ws.write(records, name)
+    return ws.write(records, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def publish_partitions(records: DataFrame, client_factory: Callable) -> None:

@@ -2,9 +2,8 @@
 
 Stages exchange Parquet; CSV/TSV is what the lexicon is exported as and what
 downstream loaders read. Writes are parallel (one part file per task) by
-default. ``export_single_file`` produces one named file for small results,
-moving Spark's single part file into place with the Hadoop FileSystem API so
-it works on any Hadoop-compatible store.
+default. ``export_single_file`` joins the parts into one named file with the
+Hadoop FileSystem API, so it works on any Hadoop-compatible store.
 """
 
 from __future__ import annotations
@@ -42,12 +41,12 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
-              null_value: str = NULL_MARKER) -> None:
-    """Write headed CSV into a folder, one part per task, overwriting it.
+              null_value: str = NULL_MARKER, header: bool = True) -> None:
+    """Write CSV, headed by default, into a folder, one part per task, overwriting it.
 
     Nulls are written as ``null_value`` and empty strings as ``""``; values
     keep their leading and trailing whitespace (Spark trims it by default)."""
-    df.write.mode(mode).option("header", True).option("sep", sep).option("escape", "\\") \
+    df.write.mode(mode).option("header", header).option("sep", sep).option("escape", "\\") \
         .option("nullValue", null_value).option("emptyValue", '""') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
@@ -56,38 +55,31 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_csv(df, path, sep="\t", mode=mode)
 
 
-SINGLE_FILE_MAX_ROWS = 5_000_000
+def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",") -> str:
+    """Export a table of any size as one headed CSV/TSV file named ``file_name``.
 
-
-def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",",
-                       max_rows: int = SINGLE_FILE_MAX_ROWS) -> str:
-    """Export a small result as one headed CSV/TSV file named ``file_name``.
-
-    Meant for reports and final small tables: the data goes through one task,
-    so the row count is checked first. Above ``max_rows`` the table is written
-    in parallel to the folder ``folder/file_name`` instead (one part per task),
-    and that folder's path is returned.
-    Spark writes into a fresh ``folder/_parts_<id>`` folder; its single part
-    file is renamed to ``folder/file_name`` and that parts folder, made by this
-    call, is removed. An existing ``file_name`` is never replaced.
+    Spark writes headless parts in parallel into a fresh folder; their bytes are
+    then joined in order behind one header, through the Hadoop FileSystem API,
+    and the parts, made by this call, are removed. An existing ``file_name`` is
+    never replaced, and the name appears only once the file is complete.
     """
-    spark = df.sparkSession
-    parts = f"{folder.rstrip('/')}/_parts_{uuid.uuid4().hex[:12]}"
-    target = f"{folder.rstrip('/')}/{file_name}"
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = target_path.getFileSystem(conf)
-    if fs.exists(target_path):
-        raise FileExistsError(target)
-    if df.count() > max_rows:
-        write_csv(df, target, sep=sep, mode="errorifexists")
-        return target
-    write_csv(df.coalesce(1), parts, sep=sep, mode="errorifexists")
-    parts_path = jvm.org.apache.hadoop.fs.Path(parts)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(parts + "/part-*"))
-    if len(statuses) == 0:
-        raise RuntimeError(f"no part file written under {parts}")
-    fs.rename(statuses[0].getPath(), target_path)
-    fs.delete(parts_path, True)
-    return target
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    target = hadoop.fs.Path(f"{folder}/{file_name}")
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        raise FileExistsError(f"{folder}/{file_name}")
+    work = f"{folder}/_parts_{uuid.uuid4().hex[:12]}"
+    header = spark.createDataFrame([tuple(df.columns)], T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
+    write_csv(header.coalesce(1), f"{work}/0", sep=sep, mode="errorifexists", header=False)
+    write_csv(df, f"{work}/1", sep=sep, mode="errorifexists", header=False)
+    joined = hadoop.fs.Path(f"{work}/joined")
+    out = fs.create(joined)
+    for part in sorted(x.getPath().toString() for x in fs.globStatus(hadoop.fs.Path(f"{work}/[01]/part-*"))):
+        source = fs.open(hadoop.fs.Path(part))
+        hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+        source.close()
+    out.close()
+    fs.rename(joined, target)
+    fs.delete(hadoop.fs.Path(work), True)
+    return f"{folder}/{file_name}"

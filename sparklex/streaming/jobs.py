@@ -77,20 +77,19 @@ def stream_word_counts(spark: SparkSession, data_dir: str, workspace: Workspace
 
 
 def publish_article_messages(spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
-                             stream: bool = True, late_delay: str = "120 days") -> DataFrame:
+                             stream: bool = True) -> DataFrame:
     """Publish one message per distinct article to the topic folder.
 
-    As a stream, repeated article rows are dropped with state bounded by a
-    watermark on the landing time; the file sink's commit log makes the
+    As a stream, copies of an article are dropped however late they land: the
+    state holds the ids published so far, one number per article (use the
+    RocksDB state store for large topics). The file sink's commit log makes the
     publish exactly once across restarts. Returns the published messages read
     back: ``doc_id, value``.
     """
     ws = workspace or Workspace(spark)
     if stream:
-        # Watermarks need a TIMESTAMP event time; copies of a row share it.
         arts = spark.readStream.schema(NEWS_ARTICLES).parquet(stream_glob(data_dir, "news_articles")) \
-            .withColumn("_landed", F.col("crawled_at").cast("timestamp")) \
-            .withWatermark("_landed", late_delay).dropDuplicates(["doc_id", "_landed"])
+            .dropDuplicates(["doc_id"])
         return _to_table(TP.to_messages(arts), ws, "article_topic")
     arts = read_table(spark, data_dir, "news_articles").dropDuplicates(["doc_id"])
     TP.to_messages(arts).write.mode("overwrite").parquet(ws.path("article_topic"))

@@ -3,8 +3,6 @@
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from sparklex.plans import crawl as PC
 from sparklex.plans import entities as PE
 from sparklex.sources.files import export_single_file, read_csv, read_tsv, write_tsv
@@ -64,9 +62,13 @@ def test_delimited_round_trip_keeps_odd_values(spark):
     target = export_single_file(df, ws.path("exports"), "odd.tsv", sep="\t")
     assert os.path.isfile(target.replace("file:", ""))
     assert as_rows(read_tsv(spark, target, df.schema)) == Counter(rows)
-    folder = export_single_file(df.where(F.lit(True)), ws.path("exports"), "big.tsv", sep="\t", max_rows=1)
-    assert os.path.isdir(folder.replace("file:", ""))
-    assert as_rows(read_tsv(spark, folder, df.schema)) == Counter(rows)
+    many = export_single_file(df.repartition(4), ws.path("exports"), "many.tsv", sep="\t")
+    assert os.path.isfile(many.replace("file:", ""))
+    assert as_rows(read_tsv(spark, many, df.schema)) == Counter(rows)
+    empty = export_single_file(df.limit(0), ws.path("exports"), "empty.tsv", sep="\t")
+    assert read_tsv(spark, empty).columns == ["x", "y", "z"] and read_tsv(spark, empty).count() == 0
+    assert sorted(os.listdir(ws.path("exports"))) == sorted(
+        x for name in ("odd", "many", "empty") for x in (f"{name}.tsv", f".{name}.tsv.crc"))
 
 
 def test_command_line_writes_job_result(spark, sf001):
