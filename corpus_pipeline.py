@@ -37,9 +37,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups.hint("merge"), "doc_id", "left_semi")  # too many to broadcast
+    """Keep one document of each group of near-duplicates: the one with the
+    smallest id, or any if none has an id. Of repeated rows one stays."""
+    text_id = F.xxhash64("text").alias("text_id")
+    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_id))
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    # There are too many to broadcast. The join leaves equal keys together, so
+    # dropping repeated rows needs no exchange of its own.
+    return keyed.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
