@@ -39,8 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the
     smallest id, or any if none has an id. Of repeated rows one stays."""
-    text_id = F.xxhash64("text").alias("text_id")
-    keyed = docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_id))
+    kind = f"struct<no_id: boolean, id: {docs.schema['doc_id'].dataType.simpleString()}, text_id: long>"
+    keyed = docs.withColumn("key", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind))
     groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     # There are too many to broadcast. The join leaves equal keys together, so
