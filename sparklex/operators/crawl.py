@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparklex.functions import html
-from sparklex.operators.dictionary import is_ok
 from sparklex.operators.snapshot import latest_by
 
 SITE = "https://www.beritaselaran.example"
@@ -52,7 +51,7 @@ def latest_site_pages(site_pages: DataFrame) -> DataFrame:
 
 def category_links(pages: DataFrame, site: str = SITE) -> DataFrame:
     """``crawl_id, link_pos, category_url`` from each crawl's home page menu."""
-    home = pages.where((F.col("url") == site) & is_ok(F.col("status")))
+    home = pages.where((F.col("url") == site) & (F.col("status") == 200))
     names = home.select("crawl_id", F.posexplode(menu_names("body")).alias("i", "name"))
     slug = F.replace(F.lower("name"), F.lit(" "), F.lit("-"))
     return names.select(
@@ -70,7 +69,7 @@ def article_links(pages: DataFrame, site: str = SITE) -> DataFrame:
     """
     prefix = site + "/article/"
     kept = F.array_distinct(F.filter(hrefs("body"), lambda h: h.startswith(prefix)))
-    links = pages.where(is_ok(F.col("status"))).select(
+    links = pages.where(F.col("status") == 200).select(
         "crawl_id", F.col("url").alias("page_url"), F.posexplode(kept).alias("i", "article_url"))
     return links.select("crawl_id", "page_url", (F.col("i") + 1).cast("int").alias("link_pos"),
                         "article_url")
@@ -78,7 +77,7 @@ def article_links(pages: DataFrame, site: str = SITE) -> DataFrame:
 
 def article_text(pages: DataFrame) -> DataFrame:
     """``crawl_id, url, article`` for pages with an ``article`` element."""
-    ps = pages.where(is_ok(F.col("status"))).select("crawl_id", "url", paragraphs("body").alias("ps"))
+    ps = pages.where(F.col("status") == 200).select("crawl_id", "url", paragraphs("body").alias("ps"))
     return ps.where(F.col("ps").isNotNull()).select(
         "crawl_id", "url", F.array_join("ps", " ").alias("article"))
 

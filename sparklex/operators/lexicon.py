@@ -98,41 +98,50 @@ def word_tag_table(words: DataFrame) -> DataFrame:
 HOT_SHARE = 0.001
 
 
-def hot_words(vocab: DataFrame, share: float = HOT_SHARE) -> DataFrame:
-    """``words, salts`` for words holding more than ``share`` of all occurrences.
+def hot_keys(counts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """``key, salts`` for keys holding more than ``share`` of all rows; ``counts``
+    has the rows ``n`` of each key.
 
-    There are fewer than ``1 / share`` such words, so the table is small by
-    construction and safe to broadcast. A word gets one salt per ``share`` of
-    the occurrences it holds.
+    There are fewer than ``1 / share`` such keys, so the table is small by
+    construction and safe to broadcast. A key gets one salt per ``share`` of
+    the rows it holds.
     """
-    total = vocab.agg(F.sum("n").alias("_total"))
+    total = counts.agg(F.sum("n").alias("_total"))
     # one-row table: broadcasting it is bounded.
-    return vocab.crossJoin(F.broadcast(total)) \
+    return counts.crossJoin(F.broadcast(total)) \
         .where(F.col("n") > F.col("_total") * share) \
-        .select("words", F.ceil(F.col("n") / (F.col("_total") * share)).cast("int").alias("salts"))
+        .select(key, F.ceil(F.col("n") / (F.col("_total") * share)).cast("int").alias("salts"))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, spread_by) -> DataFrame:
+    """Inner join on ``key`` in which no task receives all rows of one key.
+
+    The rows of frequent keys (by ``counts``: ``key, n``) are spread over
+    several join keys by a hash of their columns ``spread_by``, and what
+    ``lookup`` has for such a key is repeated for each.
+    """
+    hot = F.broadcast(hot_keys(counts, key))
+    salted_rows = rows.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(*spread_by), F.col("salts")).cast("int"))).drop("salts")
+    salted_lookup = lookup.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("salts").isNull(), F.array(F.lit(0)))
+                           .otherwise(F.sequence(F.lit(0), F.col("salts") - 1)))).drop("salts")
+    return salted_rows.join(salted_lookup, [key, "_salt"]).drop("_salt")
 
 
 def to_occurrences(tokens: DataFrame, word_level: DataFrame, columns,
                    vocab: DataFrame | None = None) -> DataFrame:
     """Join word-level fields back to every occurrence ``(doc_id, pos, words)``.
 
-    With ``vocab`` (``words, n``), frequent words are salted: their occurrences
-    are spread over ``salts`` join keys by a hash of the occurrence, and their
-    word-level rows are repeated once per salt, so no join task receives all
-    occurrences of one word.
+    With ``vocab`` (``words, n``), the occurrences of frequent words are spread
+    over several join tasks.
     """
     cols = [c for c in columns if c not in ("doc_id", "pos", "words")]
     words = word_level.select("words", *cols)
     if vocab is None:
         return tokens.join(words, "words", "inner").select("doc_id", "pos", "words", *cols)
-    hot = F.broadcast(hot_words(vocab))
-    salted_tokens = tokens.join(hot, "words", "left").withColumn(
-        "_salt", F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("doc_id", "pos"), F.col("salts")).cast("int"))).drop("salts")
-    salted_words = words.join(hot, "words", "left").withColumn(
-        "_salt", F.explode(F.when(F.col("salts").isNull(), F.array(F.lit(0)))
-                           .otherwise(F.sequence(F.lit(0), F.col("salts") - 1)))).drop("salts")
-    return salted_tokens.join(salted_words, ["words", "_salt"], "inner") \
+    return salted_join(tokens, words, "words", vocab, ["doc_id", "pos"]) \
         .select("doc_id", "pos", "words", *cols)
 
 

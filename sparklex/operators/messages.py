@@ -29,11 +29,6 @@ def article_messages(articles: DataFrame) -> DataFrame:
     return docs.select("doc_id", message_text(F.col("doc_id"), F.col("article")).alias("message"))
 
 
-def decode_utf8(value: Column) -> Column:
-    """UTF-8 bytes to text; invalid sequences become U+FFFD."""
-    return F.decode(value, "UTF-8")
-
-
 def message_body(text: Column) -> Column:
     """The article words of a message: without the ``Article n:`` first line
     and without the final ``...``."""

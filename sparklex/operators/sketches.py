@@ -2,20 +2,15 @@
 
 * Vocabulary size: HyperLogLog++ (``approx_count_distinct``) with a 1 %
   relative standard deviation target.
-* Heavy hitters: Misra-Gries summaries. Each task counts the words of its own
-  partition with pandas and keeps at most ``k`` counters, lowering every count
-  by the (k+1)-th largest; summaries of different tasks simply add up. A
-  word's estimate is then at most its true frequency and at least the true
-  frequency minus N/(k+1). The summaries have at most ``k`` rows per task, so
-  the final merge shuffles a bounded amount whatever the corpus size.
+* Heavy hitters: Spark's frequent-items sketch (``approx_top_k``). Its estimate
+  is never below the true frequency, and the error shrinks with the number of
+  items tracked.
 """
 
 from __future__ import annotations
 
-import math
-from typing import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,51 +19,17 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(f"distinct_{column}"))
 
 
-def _summaries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for pdf in batches:
-            vc = pdf[column].value_counts(dropna=False)
-            total += len(pdf)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        if counts is not None:
-            counts = _prune(counts, k)
-            yield pd.DataFrame({column: counts.index.astype(object), "est": counts.values.astype("int64"),
-                                "total": 0})
-        yield pd.DataFrame({column: [None], "est": [0], "total": [total]})
-    return summarise
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters, each lowered by the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, column: str = "words", support: float = 0.005,
                   error: float = 0.0005) -> DataFrame:
     """Words with frequency at least ``support`` x N, with estimates that
-    under-count by less than ``error`` x N.
+    over-count by less than ``error`` x N.
 
-    ``k`` counters per task bound the under-count by N/(k+1) < ``error`` x N;
-    words are reported when their estimate reaches ``(support - error) x N``,
-    so every word at or above the support appears, and none below
-    ``support - error`` does.
+    Every word at or above the support appears, and none below
+    ``support - error`` does. Nulls are not reported.
     """
-    k = int(math.ceil(1.0 / error))
-    schema = f"{column} string, est long, total long"
-    parts = df.select(column).mapInPandas(_summaries(k, column), schema)
-    merged = parts.groupBy(column).agg(F.sum("est").alias("est"), F.sum("total").alias("total"))
-    n = merged.where(F.col(column).isNull()).select(F.col("total").alias("_n"))
-    words = merged.where(F.col(column).isNotNull())
-    # n is a single row: broadcasting it is bounded.
-    return words.crossJoin(F.broadcast(n)) \
-        .where(F.col("est") >= F.lit(support - error) * F.col("_n")) \
-        .select(column, F.col("est").cast("long").alias("est_frequency"))
+    most, tracked = ceil(2 / support), ceil(5 / error)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked))
+    return df.agg(top.alias("top"), F.count(F.lit(1)).alias("n")) \
+        .select("n", F.inline("top")) \
+        .where(F.col("count") >= F.col("n") * support) \
+        .select(F.col("item").alias(column), F.col("count").alias("est_frequency"))

@@ -357,10 +357,11 @@ def category_keywords(spark: SparkSession, data_dir: str, k: int = 10, min_count
     per_cat = per_doc.join(docs, "doc_id").groupBy("category", "words") \
         .agg(F.sum("k").cast("long").alias("category_count"))
     cat_total = per_cat.groupBy("category").agg(F.sum("category_count").alias("_cat_total"))
+    cat_words = per_cat.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     vocab = run.vocabulary()
     total = vocab.agg(F.sum("n").alias("_total"))
-    scored = per_cat.where(F.col("category_count") >= min_count) \
-        .join(cat_total, "category").join(vocab.withColumnRenamed("n", "corpus_count"), "words") \
+    scored = L.salted_join(per_cat.where(F.col("category_count") >= min_count), cat_total, "category", cat_words, ["words"]) \
+        .join(vocab.withColumnRenamed("n", "corpus_count"), "words") \
         .crossJoin(F.broadcast(total)) \
         .withColumn("lift", (F.col("category_count") / F.col("_cat_total"))
                     / (F.col("corpus_count") / F.col("_total")))

@@ -21,7 +21,7 @@ from sparklex.operators import keys as K
 from sparklex.operators import messages as M
 from sparklex.operators import sketches as SK
 from sparklex.plans.lexicon import LexiconRun
-from sparklex.sources.tables import read_table, spread
+from sparklex.sources.tables import read_table
 from sparklex.sources.workspace import Workspace
 
 # SQL (DuckDB, raw tables as views) stating what some jobs return; plain SQL
@@ -160,5 +160,5 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = LexiconRun(spark, data_dir)
-    return SK.heavy_hitters(spread(run.tokens()), "words")
+    """Words that make up at least half a percent of all occurrences."""
+    return SK.heavy_hitters(LexiconRun(spark, data_dir).tokens(), "words")

@@ -21,13 +21,19 @@ NULL_MARKER = "\\N"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              sep: str = ",", escape: str = "\\", multi_line: bool = True,
-             null_value: str = NULL_MARKER) -> DataFrame:
-    """Read headed CSV. Without a schema every column is a nullable string."""
+             null_value: str = NULL_MARKER, infer_types: bool = False) -> DataFrame:
+    """Read headed CSV. Without a schema every column is a nullable string,
+    or has the type its values suggest with ``infer_types`` (one more scan).
+
+    ``multi_line`` allows line breaks inside values; turn it off where there are
+    none, so that Spark can split large files."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", escape) \
         .option("multiLine", multi_line).option("nullValue", null_value) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", infer_types)
     return reader.csv(path)
 
 

@@ -2,8 +2,8 @@
 
 Every job checkpoints its progress under the run's workspace, so a restart
 with the same checkpoint neither skips nor repeats input. The functions that
-take ``(spark, data_dir)`` read the topic and article tables of ``data_dir``
-as file streams; the feed jobs take the folder the TSV feed files land in.
+take ``(spark, data_dir)`` read the topic, article and feed tables of
+``data_dir`` as file streams; ``*_from_feed`` read TSV files as they land.
 By default a job processes everything available and stops (``availableNow``);
 pass a trigger to keep it running.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparklex.sources.tables import NEWS_ARTICLES, read_table, table_path
+from sparklex.sources.tables import LEXICON_FEED, NEWS_ARTICLES, read_table, table_path
 from sparklex.sources.workspace import Workspace
 from sparklex.streaming import topic as TP
 from sparklex.streaming.feed import GraphSink, RecordSink, read_feed_files, run_feed
@@ -96,21 +96,45 @@ def publish_article_messages(spark: SparkSession, data_dir: str, workspace: Work
     return spark.read.parquet(ws.path("article_topic"))
 
 
+def feed_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table as a stream, all columns strings like in the feed's files.
+    Everything available is one micro-batch, so its files may be in any order."""
+    rows = spark.readStream.schema(LEXICON_FEED).parquet(stream_glob(data_dir, "lexicon_feed"))
+    return rows.select(*[F.col(c).cast("string") for c in LEXICON_FEED.names])
+
+
+def _merge_graph(rows: DataFrame, ws: Workspace, trigger: dict | None = None) -> DataFrame:
+    sink = GraphSink(rows.sparkSession, ws.path("graph"))
+    run_feed(rows, sink.merge, ws.path("checkpoints/graph"), trigger)
+    return sink.graph()
+
+
+def _merge_records(rows: DataFrame, word_keys: DataFrame, ws: Workspace, trigger: dict | None = None) -> DataFrame:
+    sink = RecordSink(rows.sparkSession, ws.path("records"), word_keys)
+    run_feed(rows, sink.merge, ws.path("checkpoints/records"), trigger)
+    return sink.records()
+
+
+def stream_lexicon_graph(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The property graph that the feed table adds up to, merged as a stream."""
+    return _merge_graph(feed_table_stream(spark, data_dir), workspace or Workspace(spark))
+
+
+def stream_word_records_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The current record of every word in the feed table, upserted as a stream."""
+    keys = read_table(spark, data_dir, "word_keys")
+    return _merge_records(feed_table_stream(spark, data_dir), keys, workspace or Workspace(spark))
+
+
 def lexicon_graph_from_feed(spark: SparkSession, feed_path: str, workspace: Workspace | None = None,
                             trigger: dict | None = None) -> DataFrame:
     """Merge a stream of feed TSV files into the property graph; returns the
     graph as ``kind, src_label, src, rel, dst_label, dst, properties``."""
-    ws = workspace or Workspace(spark)
-    sink = GraphSink(spark, ws.path("graph"))
-    run_feed(read_feed_files(spark, feed_path), sink.merge, ws.path("checkpoints/graph"), trigger)
-    return sink.graph()
+    return _merge_graph(read_feed_files(spark, feed_path), workspace or Workspace(spark), trigger)
 
 
 def word_records_from_feed(spark: SparkSession, feed_path: str, word_keys: DataFrame,
                            workspace: Workspace | None = None, trigger: dict | None = None) -> DataFrame:
     """Upsert per-word key-value records from a stream of feed TSV files;
     returns the current ``key, words, fields``."""
-    ws = workspace or Workspace(spark)
-    sink = RecordSink(spark, ws.path("records"), word_keys)
-    run_feed(read_feed_files(spark, feed_path), sink.merge, ws.path("checkpoints/records"), trigger)
-    return sink.records()
+    return _merge_records(read_feed_files(spark, feed_path), word_keys, workspace or Workspace(spark), trigger)
