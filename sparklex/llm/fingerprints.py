@@ -13,6 +13,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 INNER, WINDOW = 8, 16
 K = INNER + WINDOW - 1
 ANCHORS = 64
+_BLOCK = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,6 +37,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if len(text) < K:
         whole = [xxhash.xxh64_intdigest(text)] if text else []
         return np.zeros(len(whole), np.int64), np.array(whole, np.uint64)
+    # Block by block, so that a long text takes little more memory than a short one.
+    found = [(start, *_anchors(text[start:start + _BLOCK + K - 1])) for start in range(0, len(text) - K + 1, _BLOCK)]
+    return np.concatenate([start + at for start, at, _ in found]), np.concatenate([hashes for *_, hashes in found])
+
+
+def _anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     x = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):  # the 8 bytes from each position on
         x = x[:-step] | x[step:] << np.uint64(8 * step)
@@ -70,10 +78,10 @@ def compare(a: str, b: str) -> float:
     return len(ends) / len(union)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    """The fingerprint of each whole text."""
-    return text.map(sketch)
+@F.arrow_udf(T.StringType())
+def fingerprint(text: pa.Array) -> pa.Array:
+    """The fingerprint of each whole text. Texts leave the Arrow batch one by one."""
+    return pa.array([sketch(t.as_py()) for t in text], pa.string())
 
 
 @F.pandas_udf(T.DoubleType())

@@ -157,3 +157,14 @@ def test_quality_without_both_labels(spark, texts):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     assert quality.train(texts(["abc"]), labels) is None
     assert texts(["a"]).select(quality.score(F.col("text"), None).alias("s")).first().s == 0.5
+
+
+def test_anchors_of_long_texts_do_not_depend_on_blocks(monkeypatch):
+    import numpy as np
+    from sparklex.llm import fingerprints
+    text = np.random.default_rng(1).integers(97, 123, 5000, np.uint8).tobytes()
+    at, hashes = fingerprints.anchors(text)
+    for block in (1, 100, 4978, 4979):
+        monkeypatch.setattr(fingerprints, "_BLOCK", block)
+        again = fingerprints.anchors(text)
+        assert (again[0] == at).all() and (again[1] == hashes).all()
