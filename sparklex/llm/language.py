@@ -58,7 +58,8 @@ def train(labelled: DataFrame, docs_per_language: int = 1500, max_contexts: int
     known = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     share = known.groupBy("lang").agg((docs_per_language / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    # Every task holds a model of each language, so a row for each is small.
+    sample = known.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
     counts = sample.mapInPandas(_count, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return _build(counts, max_contexts)
