@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -25,11 +26,13 @@ import regex
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct words remembered by a Python worker before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Distinct words (and as many pre-tokens) whose ids a Python worker remembers, in
+# two generations of half that size; a million take about 200 MB.
+REMEMBERED_WORDS = 1_200_000
+# Characters, or ids, of a long text that are taken apart at once.
+BLOCK = 1 << 18
 
 _MASK = (1 << 64) - 1
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -94,7 +97,7 @@ class Codec:
         self.pairs = {(ranks[token[:i]], ranks[token[i:]]): rank for token, rank in ranks.items()
                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.merged: dict[str, list[int]] = {}
+        self.merged = Memo(self.ids_of_piece)
         self.encode = WordMemo(self.ids).encode
 
     def rank(self, token: bytes) -> int:
@@ -126,50 +129,70 @@ class Codec:
                 heappush(heap, (r, before[i], j))
         return [x for x, e in zip(ids, end) if e]
 
-    def ids(self, text: str) -> list[int]:
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        return b"".join(b"".join(map(self.tokens.__getitem__, ids[i:i + BLOCK].tolist())) for i in range(0, len(ids), BLOCK))
+
+    def ids_of_piece(self, piece: str) -> bytes:
+        """Ids of one pre-token: its own, or those of its merged bytes."""
+        token = piece.encode()
+        known = self.rank(token)
+        return packed([known] if known >= 0 else self.merge(token))
+
+    def ids(self, text: str) -> bytes:
         """Ids of a text, pre-token by pre-token."""
-        out = []
-        for piece in self.split(text):
-            token = piece.encode()
-            known = self.rank(token)
-            if known >= 0:
-                out.append(known)
-            elif piece in self.merged:
-                out += self.merged[piece]
-            else:
-                ids = self.merge(token)
-                if len(piece) <= 64:
-                    if len(self.merged) >= REMEMBERED_WORDS // 2:
-                        self.merged.clear()
-                    self.merged[piece] = ids
-                out += ids
-        return out
-
-
-class WordMemo(dict):
+        return b"".join(map(self.merged.__getitem__, self.split(text)))
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers in the machine's byte order."""
+    return array("i", ids).tobytes()
+
+
+class Memo(dict):
+    """Remembers what ``find`` gave for recent keys of up to 64 characters.
+
+    When half the room is used, the entries become the old generation, and what
+    was not asked for since the last such change is forgotten."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find, self.old = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.old.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(key) <= 64:
+            if len(self) >= REMEMBERED_WORDS // 2:
+                self.old = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
+class WordMemo(Memo):
     """Encodes texts word by word with ``ids_of`` and remembers recent words.
 
     The split pattern cuts before every space that a word follows, so each word
     with its space has the same ids in any text."""
 
-    def __init__(self, ids_of: Callable[[str], list[int]]):
-        super().__init__()
+    def __init__(self, ids_of: Callable[[str], bytes]):
+        super().__init__(lambda word: ids_of(" " + word))
         self.ids_of = ids_of
         self.wide_gap = regex.compile(r"\s \s").search
-        self.words_of = regex.compile(r" (?=\S)").split
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.ids_of(" " + word), np.int32).tobytes()
-        if len(word) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        self.word_start = regex.compile(r" (?=\S)")
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as 32-bit integers."""
-        first, *rest = self.words_of(text) if self.wide_gap(text) else text.split(" ")
-        return np.array(self.ids_of(first), np.int32).tobytes() + b"".join(map(self.__getitem__, rest))
+        out, start = [], 0
+        while start < len(text):
+            cut = self.word_start.search(text, start + BLOCK)
+            stop = cut.start() if cut else len(text)
+            block, start = text[start:stop], stop
+            first, *rest = self.word_start.split(block) if self.wide_gap(block) else block.split(" ")
+            out.append(self.ids_of(first) + b"".join(map(self.__getitem__, rest)))
+        return b"".join(out)
 
 
 @lru_cache(maxsize=2)
@@ -184,7 +207,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         use = codec(ranks)
-        parts = [use.encode(t or "") for t in texts.to_pylist()]
+        parts = [use.encode(t.as_py() or "") for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(parts), np.int32))
 
@@ -197,14 +220,26 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        tokens = codec(ranks).tokens
-        return pa.array([b"".join(map(tokens.__getitem__, x or ())) for x in lists.to_pylist()], pa.binary())
+        use = codec(ranks)
+        return pa.array([b"" if x.values is None else use.decode(x.values.to_numpy()) for x in lists], pa.binary())
 
     return text(ids)
 
 
-@F.arrow_udf(T.StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of the ids as little-endian 32-bit integers."""
-    values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-    return pa.array([hashlib.sha256(values[a:b].astype("<u4")).hexdigest() for a, b in zip(offsets, offsets[1:])])
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """Encode each whole text and decode its ids again, in one Python worker:
+    ``n_tokens`` and the SHA-256 of the ids (as little-endian 32-bit integers)
+    and of the decoded bytes."""
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def checksums(texts: pa.Array) -> pa.Array:
+        use, rows = codec(ranks), []
+        for t in texts:
+            ids = np.frombuffer(use.encode(t.as_py() or ""), np.int32)
+            rows.append((len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(use.decode(ids)).hexdigest()))
+        n, encoded, decoded = zip(*rows) if rows else ([], [], [])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    # Spark would otherwise repeat the work for every field that is read.
+    return checksums.asNondeterministic()(text)

@@ -36,9 +36,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as checksums."""
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
-    ids = documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_sha256("ids").alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return documents(spark, data_dir).select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("found")).select("doc_id", "found.*")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparklex.llm.bpe import SPLIT_PATTERN, WordMemo
+from sparklex.llm.bpe import SPLIT_PATTERN, WordMemo, packed
 from sparklex.sources.workspace import Workspace
 
 PIECES_PER_PARTITION = 20_000
@@ -39,7 +39,7 @@ def _tokenizer(definition: str) -> WordMemo:
     special = {x["content"] for x in spec["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("tokenizer", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return WordMemo(encoding.encode_ordinary)
+    return WordMemo(lambda text: packed(encoding.encode_ordinary(text)))
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:

@@ -40,11 +40,14 @@ def test_encoding_equals_a_standard_encoder_and_decodes(texts, ranks):
     standard = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
     rows = ODD_TEXTS + [made_up_text(i) for i in range(20)]
     ids = texts(rows).select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    for r in ids.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("back"), bpe.ids_sha256("ids").alias("sha")).collect():
+    for r in ids.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("back")).collect():
         text = rows[r.doc_id] or ""
         assert r.ids == standard.encode_ordinary(text)
         assert bytes(r.back) == text.encode()
-        assert r.sha == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest()
+    for r in texts(rows).select("doc_id", "text", bpe.round_trip(F.col("text"), ranks).alias("found")).collect():
+        expected = standard.encode_ordinary(r.text or "")
+        assert r.found == (len(expected), hashlib.sha256(np.array(expected, "<u4").tobytes()).hexdigest(),
+                           hashlib.sha256((r.text or "").encode()).hexdigest())
 
 
 def test_encoding_no_rows(texts, ranks):
@@ -168,3 +171,13 @@ def test_anchors_of_long_texts_do_not_depend_on_blocks(monkeypatch):
         monkeypatch.setattr(fingerprints, "_BLOCK", block)
         again = fingerprints.anchors(text)
         assert (again[0] == at).all() and (again[1] == hashes).all()
+
+
+def test_long_texts_are_encoded_in_blocks(monkeypatch, ranks):
+    coder = bpe.Codec(ranks)
+    text = "one  two\n three\t four é  \n\n five " * 20
+    whole = coder.encode(text)
+    monkeypatch.setattr(bpe, "BLOCK", 7)
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 4)
+    assert bpe.Codec(ranks).encode(text) == whole
+    assert coder.decode(np.frombuffer(whole, np.int32)) == text.encode()
