@@ -36,6 +36,10 @@ JOBS = {
     "pos_distribution": lexicon.pos_distribution,
     "link_entities": entities.link_entities,
     "entity_mentions": entities.entity_mentions,
+    "complete_entity_pages": entities.complete_entity_pages,
+    "entity_network": entities.entity_network,
+    "word_collocations": lexicon.word_collocations,
+    "unlisted_words": lexicon.unlisted_words,
     "build_final_dictionary": entities.build_final_dictionary,
     "assign_keys": serving.assign_keys,
     "load_word_store": serving.load_word_store,

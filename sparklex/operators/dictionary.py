@@ -140,3 +140,11 @@ def fetch_requests(vocab: DataFrame, dict_pages: DataFrame,
         "words", "url", "latest_status",
         (~F.coalesce(F.col("latest_status").isin(200, 404), F.lit(False))).alias("to_fetch"),
     )
+
+
+def missing_words(dict_pages: DataFrame) -> DataFrame:
+    """``words`` whose latest conclusive lookup (found or not found) did not find
+    them; failed fetches prove nothing."""
+    last = F.max_by("status", F.struct("fetched_at", "fetch_id"))
+    return dict_pages.where(F.col("status").isin(200, 404)).groupBy(F.col("word").alias("words")) \
+        .agg(last.alias("status")).where("status = 404").select("words")

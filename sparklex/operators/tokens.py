@@ -106,3 +106,36 @@ def candidate_phrases(cased: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> Da
         .select("doc_id", F.explode(phrases).alias("p"))
         .select("doc_id", "p.start_pos", "p.n_words", "p.phrase")
     )
+
+
+def collocations(cleaned: DataFrame, workspace) -> DataFrame:
+    """Ordered pairs of neighbouring words that occur more often than chance:
+    ``first_word, second_word, n, expected, lift``.
+
+    Pairs are formed inside each text's word array, so only their counts are
+    shuffled. With ``total`` pairs, of which a start with the first word and b end
+    with the second, chance gives a * b / total. The comparison is exact.
+    """
+    words = cleaned.select(split_words(F.col("text")).alias("w")).where(F.size("w") > 1)
+    n_pairs = F.size("w") - 1
+    pairs = words.select(F.explode(F.arrays_zip(
+        F.slice("w", 1, n_pairs).alias("first_word"), F.slice("w", 2, n_pairs).alias("second_word"))).alias("pair")).select("pair.*")
+    counts = workspace.write(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("b"))
+    total = F.lit(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    exact = lambda c: c.cast("decimal(18,0)")
+    above = exact(F.col("n")) * exact(total) > exact(F.col("a")) * exact(F.col("b"))
+    expected = F.col("a").cast("double") * F.col("b") / total
+    return counts.join(firsts, "first_word").join(seconds, "second_word").where(above).select(
+        "first_word", "second_word", "n", expected.alias("expected"), (F.col("n") / expected).alias("lift"))
+
+
+def word_spread(tokens: DataFrame, documents: DataFrame) -> DataFrame:
+    """Where and when each word is used: ``words, n, n_articles, first_used,
+    last_used, first_doc_id``, from ``documents`` with one ``published_at`` each."""
+    per_doc = tokens.groupBy("doc_id", "words").agg(F.count(F.lit(1)).alias("k"))
+    dated = F.when(F.col("published_at").isNotNull(), F.struct("published_at", "doc_id"))
+    return per_doc.join(documents, "doc_id").groupBy("words").agg(
+        F.sum("k").alias("n"), F.count(F.lit(1)).alias("n_articles"), F.min("published_at").alias("first_used"),
+        F.max("published_at").alias("last_used"), F.min(dated)["doc_id"].alias("first_doc_id"))

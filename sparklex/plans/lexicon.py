@@ -368,3 +368,20 @@ def category_keywords(spark: SparkSession, data_dir: str, k: int = 10, min_count
     w = Window.partitionBy("category").orderBy(F.desc("lift"), F.asc("words"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("category", "rank", "words", "category_count", "corpus_count", "lift")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that stand next to each other more often than chance would have it."""
+    run = LexiconRun(spark, data_dir)
+    return TK.collocations(TK.clean_articles(run.documents()), run.ws)
+
+
+def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the news uses but the dictionary doesn't have, with their spread
+    and first use: candidates for new entries.
+
+    Uses are added up per word before the dictionary is joined, so a frequent
+    word is one row there."""
+    run = LexiconRun(spark, data_dir)
+    docs = TK.distinct_documents(read_table(spark, data_dir, "news_articles").select("doc_id", "published_at"))
+    return TK.word_spread(run.tokens(), docs).join(D.missing_words(run.dict_pages()), "words", "left_semi")
