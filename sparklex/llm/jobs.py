@@ -117,5 +117,5 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    scores = katz.score(docs, docs.where(~held_out(7, 2)))
+    scores = katz.score(docs, ~held_out(7, 2))
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

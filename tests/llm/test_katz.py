@@ -57,3 +57,21 @@ def test_no_training_documents(spark):
     got = {x.doc_id: x for x in katz.score(docs, docs.where("false")).collect()}
     assert got[1].n_tokens == 3 and got[1].n_known == 0 and got[1].train_tokens == 0 and got[1].base_score == 0
     assert katz.score(docs.where("false"), docs).count() == 0
+
+
+@pytest.mark.parametrize("context", [10_000, 50])
+def test_pairs_of_rare_words_count(spark, monkeypatch, context):
+    """Words far below one in 10,000 tokens still predict each other, whether
+    training is a table or a condition."""
+    monkeypatch.setattr(katz, "COMMON", 5_000)
+    monkeypatch.setattr(katz, "CONTEXT", context)
+    r = random.Random(3)
+    texts = [" ".join(r.choices(WORDS, k=200)) for _ in range(300)] + ["north star"] * 3 + ["south moon"] * 3
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "north star"), (-2, "north moon")], "doc_id long, text string")
+    learned = docs.where("doc_id >= 0")
+    got = {x.doc_id: x for x in katz.score(docs, learned).collect()}
+    assert got[-1].base_score == pytest.approx(got[-2].base_score)
+    assert got[-1].score > got[-2].score + 2
+    again = {x.doc_id: x for x in katz.score(docs, learned["doc_id"] >= 0).collect()}
+    assert again.keys() == got.keys()
+    assert all(again[i].score == pytest.approx(got[i].score) and again[i].n_known == got[i].n_known for i in got)
