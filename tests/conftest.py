@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
+    """The folder that holds the test tables."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
@@ -30,13 +32,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    path = os.path.join(data_root(), "odd")
+def odd(data_root) -> str:
+    path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request, data_root) -> str:
+    """Each folder of whole test tables in turn: ordinary rows, then odd ones."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

@@ -14,16 +14,6 @@ from sparklex.plans import lexicon as PL
 from sparklex.plans import serving as PS
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data_dir(request):
-    from conftest import data_root
-    import os
-    path = os.path.join(data_root(), request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} tables")
-    return path
-
-
 def rows(df, cols=None):
     cols = cols or df.columns
     return [tuple(r[c] for c in cols) for r in df.collect()]

@@ -1,6 +1,5 @@
 """Jobs against SQL statements of their results, run by DuckDB over the same tables."""
 
-import os
 from collections import Counter
 
 import duckdb
@@ -19,11 +18,8 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, folder, job, sql):
-    from conftest import data_root
-    data_dir = os.path.join(data_root(), folder)
+def test_job_matches_sql(spark, data_dir, job, sql):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
