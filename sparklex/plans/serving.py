@@ -9,7 +9,6 @@ records to an external store through a client built once per task.
 
 from __future__ import annotations
 
-import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from sparklex.operators import messages as M
 from sparklex.operators import sketches as SK
 from sparklex.plans.lexicon import LexiconRun
 from sparklex.sources.tables import read_table
+from sparklex.sources.versions import VersionedTables, store_for
 from sparklex.sources.workspace import Workspace
 
 # SQL (DuckDB, raw tables as views) stating what some jobs return; plain SQL
@@ -88,16 +88,14 @@ def keyed_records(feed: DataFrame, word_keys: DataFrame, ws: Workspace) -> tuple
     return out, keymap
 
 
-def publish_records(records: DataFrame, ws: Workspace, previous: DataFrame | None = None,
-                    name: str = "records") -> DataFrame:
-    """Write records under their keys; a new record replaces an older one.
-
-    Each version gets a folder of its own, so ``previous`` may be an earlier
-    version in the same workspace and stays readable if the write fails."""
-    if previous is not None:
-        kept = previous.join(records.select("key"), "key", "left_anti")
-        records = kept.unionByName(records)
-    return ws.write(records, f"{name}-{uuid.uuid4().hex[:12]}")
+def publish_records(records: DataFrame, store: VersionedTables, **tables: DataFrame) -> DataFrame:
+    """Write records under their keys into the next version of ``store``, with
+    ``tables`` beside them; a new record replaces an older one. Returns all
+    records that the store then has."""
+    version = store.version()
+    if version:
+        records = records.unionByName(store.read("records", version).join(records.select("key"), "key", "left_anti"))
+    return store.read("records", store.commit(version, records=records, **tables))
 
 
 def publish_partitions(records: DataFrame, client_factory: Callable) -> None:
@@ -118,11 +116,46 @@ def publish_partitions(records: DataFrame, client_factory: Callable) -> None:
     records.foreachPartition(send)
 
 
-def load_word_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every exported word and publish one merged record per word."""
-    ws = Workspace(spark)
-    recs, _ = keyed_records(_feed(spark, data_dir), _word_keys(spark, data_dir), ws)
-    return publish_records(recs, ws)
+def load_word_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Key every exported word and publish one merged record per word.
+
+    ``store`` is the folder of the key-value store, by default the one kept for
+    ``data_dir``. Words that it has keep their keys, and their records are
+    replaced."""
+    ws, kept = Workspace(spark), store_for(spark, "word_store", data_dir, store)
+    known = kept.read("word_keys") or _word_keys(spark, data_dir)
+    recs, keymap = keyed_records(_feed(spark, data_dir), known, ws)
+    return publish_records(ws.write(recs, "records"), kept, word_keys=keymap.drop("is_new"))
+
+
+def merge_exports(feed: DataFrame, store: VersionedTables, word_keys: DataFrame, ws: Workspace) -> DataFrame:
+    """Load dictionary exports into ``store``: ``key, words, fields, file_name,
+    exported_at`` of every word it then has.
+
+    A record is replaced only by one from a newer export (greater
+    ``exported_at``, then ``file_name``), whatever the order in which exports
+    land. New words get keys, in order of their first row, after those in the
+    store or, for the first load, in ``word_keys``. If the exports have nothing
+    new, the store stays at its version."""
+    version = store.version()
+    found = K.newest_records(feed)
+    if version:
+        stored, word_keys = store.read("records", version), store.read("word_keys", version)
+        found = K.newer_records(found, stored)
+    fresh = ws.write(found, "newer_records")
+    if version and fresh.isEmpty():
+        return stored
+    keymap = ws.write(K.assign_keys(K.first_places(feed), word_keys, K.FEED_ORDER, ws).drop("is_new"), "word_keys")
+    records = fresh.join(keymap.select("words", "key"), "words").select("key", *fresh.columns)
+    return publish_records(ws.write(records, "keyed_records"), store, word_keys=keymap)
+
+
+def update_word_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every word's record from the newest dictionary export that has it, in a
+    store that later exports update. ``store`` is its folder, by default the one
+    kept for ``data_dir``."""
+    return merge_exports(_feed(spark, data_dir), store_for(spark, "newest_word_store", data_dir, store),
+                         _word_keys(spark, data_dir), Workspace(spark))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
