@@ -75,19 +75,16 @@ def derived_words_field(status: Column, p: Column) -> Column:
             .otherwise(F.array_join(p["derived"], ", ")))
 
 
-def parse_pages(latest_pages: DataFrame) -> DataFrame:
+def parse_pages(latest_pages: DataFrame, columns=("fetch_id", "url", "word", "status", "fetched_at")) -> DataFrame:
     """Parse each latest page once into every lexicon field.
 
-    Output: ``fetch_id, url, word, status, fetched_at, definition, pos_tags,
-    kata_dasar, kata_terbitan``. Only pages with status 200 reach the parser.
+    Output: ``columns``, then ``definition, pos_tags, kata_dasar,
+    kata_terbitan``. Only pages with status 200 reach the parser.
     """
-    parsed = latest_pages.select(
-        "fetch_id", "url", "word", "status", "fetched_at",
-        page_fields(F.when(is_ok(F.col("status")), F.col("body"))).alias("p"),
-    )
+    parsed = latest_pages.select(*columns, page_fields(F.when(is_ok(F.col("status")), F.col("body"))).alias("p"))
     st, p = F.col("status"), F.col("p")
     return parsed.select(
-        "fetch_id", "url", "word", "status", "fetched_at",
+        *columns,
         definition_field(st, p).alias("definition"),
         pos_tags_field(st, p).alias("pos_tags"),
         root_word_field(st, p).alias("kata_dasar"),
@@ -148,3 +145,50 @@ def missing_words(dict_pages: DataFrame) -> DataFrame:
     last = F.max_by("status", F.struct("fetched_at", "fetch_id"))
     return dict_pages.where(F.col("status").isin(200, 404)).groupBy(F.col("word").alias("words")) \
         .agg(last.alias("status")).where("status = 404").select("words")
+
+
+FOUND, NOT_THERE = 200, 404
+# A snapshot keeps two rows of an address at most: its latest conclusive fetch
+# and its latest failed one. At equal times a later round of lookups wins.
+SNAPSHOT_KEYS = ("url", "conclusive")
+SNAPSHOT_ORDER = ("fetched_at", "lookup_round", "fetch_id")
+
+
+def snapshot_rows(fetches: DataFrame, lookup_round: int = 0) -> DataFrame:
+    """What a snapshot keeps of ``fetches``; without an ``edition`` it is null."""
+    edition = F.col("edition") if "edition" in fetches.columns else F.lit(None).cast("string").alias("edition")
+    rows = fetches.select(
+        "url", F.coalesce(F.col("status").isin(FOUND, NOT_THERE), F.lit(False)).alias("conclusive"),
+        "fetched_at", F.lit(lookup_round).alias("lookup_round"), "fetch_id", "word", "status", edition, "body")
+    return latest_by(rows, SNAPSHOT_KEYS, SNAPSHOT_ORDER)
+
+
+def page_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How a later round of lookups changed the dictionary, one row per address:
+    ``url, word, status, edition, checked_at, change, body``.
+
+    Only conclusive fetches count, of each round the latest. An address that the
+    new round lacks, or fetched before the old one, is as the old round has it.
+    ``change`` is ``added``, ``removed``, ``changed`` or ``unchanged``; pages
+    count as unchanged if the new ``content_hash`` is the old body's SHA-256, or
+    if the bodies are equal where there is no hash. Either round is shuffled by
+    address once.
+    """
+    conclusive = F.col("status").isin(FOUND, NOT_THERE)
+    before = latest_by(old.where(conclusive), "url") \
+        .select("url", F.struct("word", "status", "fetched_at", "body").alias("old"))
+    after = latest_by(new.where(conclusive), "url") \
+        .select("url", F.struct("word", "status", "edition", "fetched_at", "content_hash", "body").alias("new"))
+    both = before.join(after, "url", "full_outer") \
+        .withColumn("new", F.when(F.col("old").isNull() | (F.col("new.fetched_at") >= F.col("old.fetched_at")), F.col("new")))
+    was = F.coalesce(F.col("old.status"), F.lit(NOT_THERE))
+    hashed = F.coalesce(F.col("new.content_hash") == F.sha2("old.body", 256), F.lit(False))
+    same = F.when(F.col("new.content_hash").isNotNull(), hashed).otherwise(F.col("new.body").eqNullSafe(F.col("old.body")))
+    change = (F.when(F.col("new").isNull() | ((was == NOT_THERE) & (F.col("new.status") == NOT_THERE)), "unchanged")
+              .when(was == NOT_THERE, "added").when(F.col("new.status") == NOT_THERE, "removed")
+              .when(same, "unchanged").otherwise("changed"))
+    latest = lambda c: F.when(F.col("new").isNull(), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}"))
+    return both.select(
+        "url", latest("word").alias("word"), latest("status").alias("status"), F.col("new.edition").alias("edition"),
+        latest("fetched_at").alias("checked_at"), change.alias("change"),
+        F.when(change == "unchanged", F.col("old.body")).otherwise(F.col("new.body")).alias("body"))

@@ -31,3 +31,16 @@ def first_by(df: DataFrame, keys, order) -> DataFrame:
     first = F.min_by(F.struct(*rest), F.struct(*order)).alias("_first")
     return df.groupBy(*keys).agg(first).select(*keys, *[F.col("_first")[c].alias(c) for c in rest]) \
         .select(*df.columns)
+
+
+def newer(found: DataFrame, stored: DataFrame, keys, order) -> DataFrame:
+    """The rows of ``found`` that come after the stored row of their ``keys`` or
+    have none. Of the stored rows only the keys and the order are read."""
+    known = stored.select(*keys, F.struct(*order).alias("_known"))
+    return found.join(known, [*keys], "left") \
+        .where(F.col("_known").isNull() | (F.struct(*order) > F.col("_known"))).select(*found.columns)
+
+
+def replaced(stored: DataFrame, fresh: DataFrame, keys) -> DataFrame:
+    """``stored`` with the rows of ``fresh`` in place of those with equal ``keys``."""
+    return stored.join(fresh.select(*keys), [*keys], "left_anti").unionByName(fresh)

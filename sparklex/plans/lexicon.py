@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from sparklex.operators import dictionary as D
 from sparklex.operators import lexicon as L
 from sparklex.operators import reports as R
+from sparklex.operators import roots as RT
 from sparklex.operators import tokens as TK
 from sparklex.operators.sentiment import hash_model_factory, score_words
-from sparklex.sources.files import export_single_file
+from sparklex.operators.snapshot import newer, replaced
+from sparklex.sources.files import export_single_file, read_csv_quoted, write_csv_quoted
 from sparklex.sources.tables import read_table, spread
+from sparklex.sources.versions import VersionedTables, store_for
 from sparklex.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -165,12 +168,60 @@ def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def latest_dictionary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current dictionary snapshot: the latest fetch of every address,
-    written as the table later fetches are merged into."""
+def merge_into_snapshot(fetches: DataFrame, store: VersionedTables, ws: Workspace) -> DataFrame:
+    """Merge rows of ``D.snapshot_rows`` into the page snapshot in ``store``; if
+    none is newer than what it has, the snapshot stays at its version."""
+    version = store.version()
+    if version:
+        stored = store.read("pages", version)
+        fetches = ws.write(newer(fetches, stored, D.SNAPSHOT_KEYS, D.SNAPSHOT_ORDER), "newer_pages")
+        if fetches.isEmpty():
+            return stored
+        fetches = replaced(stored, fetches, D.SNAPSHOT_KEYS)
+    return store.read("pages", store.commit(version, pages=fetches))
+
+
+def dictionary_snapshot(spark: SparkSession, data_dir: str, store: str | None = None) -> VersionedTables:
+    """The folder ``store`` of the page snapshot, by default that kept for ``data_dir``."""
+    return store_for(spark, "dictionary_snapshot", data_dir, store)
+
+
+def latest_dictionary_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The latest fetch of every address among the landed dictionary pages, which
+    are merged into the snapshot that later lookups refresh."""
+    run = LexiconRun(spark, data_dir)
+    merge_into_snapshot(D.snapshot_rows(run.dict_pages()), dictionary_snapshot(spark, data_dir, store), run.ws)
+    return D.latest_pages(run.dict_pages()).select("fetch_id", "url", "word", "status", "fetched_at", "body")
+
+
+def refresh_dictionary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge a later round of dictionary lookups into the page snapshot and report
+    which entries it added, changed or removed, with their current fields."""
+    run = LexiconRun(spark, data_dir)
+    later = read_table(spark, data_dir, "dict_refreshes").withColumnRenamed("refresh_id", "fetch_id")
+    snapshot, fetches = dictionary_snapshot(spark, data_dir, store), D.snapshot_rows(later, lookup_round=1)
+    if not snapshot.version():
+        merge_into_snapshot(D.snapshot_rows(run.dict_pages()), snapshot, run.ws)
+    merge_into_snapshot(fetches, snapshot, run.ws)
+    return D.parse_pages(spread(D.page_changes(run.dict_pages(), later), scan=run.dict_pages()),
+                         ("url", "word", "status", "edition", "checked_at", "change"))
+
+
+def reload_articles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the landed articles on as headed CSV and read them back, with column
+    types found from the values."""
+    path = Workspace(spark).path("news_articles_csv")
+    write_csv_quoted(read_table(spark, data_dir, "news_articles"), path)
+    return read_csv_quoted(spark, path, find_types=True)
+
+
+def build_root_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dictionary with one entry per root word, its forms in the news and how
+    often they occur."""
     run = LexiconRun(spark, data_dir)
-    return run.ws.stage("dictionary_snapshot", lambda: D.latest_pages(run.dict_pages())) \
-        .select("fetch_id", "url", "word", "status", "fetched_at", "body")
+    roots = run.ws.stage("word_roots", lambda: RT.word_roots(run.vocabulary(), run.pages_by_word()))
+    return run.ws.stage("root_dictionary", lambda: RT.root_dictionary(
+        run.tokens(), run.vocabulary(), roots, run.pages_by_word()))
 
 
 def parse_dictionary_pages(spark: SparkSession, data_dir: str) -> DataFrame:

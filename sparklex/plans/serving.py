@@ -19,6 +19,7 @@ from sparklex.operators import graph as G
 from sparklex.operators import keys as K
 from sparklex.operators import messages as M
 from sparklex.operators import sketches as SK
+from sparklex.operators.snapshot import newer, replaced
 from sparklex.plans.lexicon import LexiconRun
 from sparklex.sources.tables import read_table
 from sparklex.sources.versions import VersionedTables, store_for
@@ -94,7 +95,7 @@ def publish_records(records: DataFrame, store: VersionedTables, **tables: DataFr
     records that the store then has."""
     version = store.version()
     if version:
-        records = records.unionByName(store.read("records", version).join(records.select("key"), "key", "left_anti"))
+        records = replaced(store.read("records", version), records, ["key"])
     return store.read("records", store.commit(version, records=records, **tables))
 
 
@@ -141,7 +142,7 @@ def merge_exports(feed: DataFrame, store: VersionedTables, word_keys: DataFrame,
     found = K.newest_records(feed)
     if version:
         stored, word_keys = store.read("records", version), store.read("word_keys", version)
-        found = K.newer_records(found, stored)
+        found = newer(found, stored, ["words"], K.EXPORT_ORDER)
     fresh = ws.write(found, "newer_records")
     if version and fresh.isEmpty():
         return stored

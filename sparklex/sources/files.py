@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,9 +38,50 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV whose quotes are escaped by doubling (``""``)."""
-    return read_csv(spark, path, schema=schema, escape='"')
+def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | None = None, find_types: bool = False) -> DataFrame:
+    """Read headed CSV whose quotes are escaped by doubling (``""``), such as
+    ``write_csv_quoted`` writes. Nothing between two separators is null, ``""``
+    an empty text. ``find_types`` gives columns the types of ``typed``."""
+    # No text can equal a marker that is made up for this very read.
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("lineSep", "\n") \
+        .option("nullValue", uuid.uuid4().hex).option("emptyValue", "") \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    table = (reader if schema is None else reader.schema(schema)).csv(path)
+    return typed(table) if find_types and schema is None else table
+
+
+def write_csv_quoted(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write headed CSV with doubled quotes into a new folder. Null and the empty
+    text, line breaks of all kinds and white space at the ends stay apart.
+
+    Values may hold line breaks, so a file can't be split when it is read; none
+    has more than ``rows_per_file`` rows. Every value is written as Spark casts
+    it to text, times with all their digits."""
+    df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]).write \
+        .option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""').option("lineSep", "\n") \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+        .option("maxRecordsPerFile", rows_per_file).csv(path)
+
+
+def typed(table: DataFrame) -> DataFrame:
+    """Turn text columns into ``bigint`` or ``timestamp_ntz`` where that loses
+    nothing: every value, turned back into text, is what it was. So a column
+    with an empty text, a leading zero or a single other value stays text, as
+    does one without any value. One pass over the values decides."""
+    def fits(c: str, kind: str):
+        back = F.col(f"`{c}`").try_cast(kind).cast("string")
+        return F.count(F.when(F.col(f"`{c}`").isNotNull() & ~back.eqNullSafe(F.col(f"`{c}`")), 1)) == 0
+
+    kinds, texts = ("bigint", "timestamp_ntz"), [f.name for f in table.schema if isinstance(f.dataType, T.StringType)]
+    checks = [F.array(F.count(f"`{c}`") > 0, *[fits(c, k) for k in kinds]) for c in texts]
+    found = dict(zip(texts, table.agg(F.array(*checks)).first()[0])) if texts else {}
+
+    def column(c: str):
+        some, *fit = found.get(c, [False])
+        kind = next((k for k, ok in zip(kinds, fit) if some and ok), None)
+        return F.col(f"`{c}`").cast(kind).alias(c) if kind else F.col(f"`{c}`")
+
+    return table.select([column(c) for c in table.columns])
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

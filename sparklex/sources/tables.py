@@ -31,6 +31,10 @@ DICT_PAGES = _schema(
     ("fetch_id", L), ("url", S), ("word", S), ("status", I),
     ("fetched_at", TS), ("body", S),
 )
+DICT_REFRESHES = _schema(
+    ("refresh_id", L), ("url", S), ("word", S), ("edition", S), ("status", I),
+    ("fetched_at", TS), ("content_hash", S), ("body", S),
+)
 ENCYCLOPEDIA_RESPONSES = _schema(
     ("request_id", L), ("requested_at", TS), ("titles", T.ArrayType(S)),
     ("status", I), ("response", S),
@@ -53,6 +57,7 @@ SCHEMAS = {
     "news_articles": NEWS_ARTICLES,
     "site_pages": SITE_PAGES,
     "dict_pages": DICT_PAGES,
+    "dict_refreshes": DICT_REFRESHES,
     "encyclopedia_responses": ENCYCLOPEDIA_RESPONSES,
     "lexicon_feed": LEXICON_FEED,
     "word_keys": WORD_KEYS,
