@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklex.llm import bpe, fingerprints, katz, language, linededup, packing, quality, rules, sharding, simhash
+from sparklex.llm import bpe, fingerprints, katz, language, linededup, packing, phrases, quality, rules, sharding, simhash
 from sparklex.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.7
@@ -119,3 +119,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     scores = katz.score(docs, ~held_out(7, 2))
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.best_phrases(documents(spark, data_dir))
