@@ -13,10 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklex.llm import bpe, fingerprints, katz, language, linededup, packing, phrases, quality, rules, sharding, simhash
+from sparklex.llm import (alignment, bpe, fingerprints, katz, language, linededup, packing, phrases, quality, rules, sharding,
+                          simhash, toxicity)
 from sparklex.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.7
+TOXIC_THRESHOLD = 0.5
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +126,17 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.best_phrases(documents(spark, data_dir))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f, open(tokenizer_file("piece_bpe_32k.model"), "rb") as g:
+        return alignment.alignment(documents(spark, data_dir), f.read(), g.read())
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    model = toxicity.train(docs, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out(5, 0)))
+    return docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC_THRESHOLD).cast("int"))

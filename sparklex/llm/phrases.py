@@ -24,14 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparklex.llm.words import split, table
 from sparklex.operators.lexicon import salted_join
 from sparklex.sources.workspace import Workspace
 
 UNKNOWN = "und"
-_BREAKS = b".,;:!?\n\x0b\x0c\r"
-_CAPITALS = bytes(range(65, 91))
-_PLAIN = bytes.maketrans(_BREAKS + b"\t" + _CAPITALS, b"\n" * len(_BREAKS) + b" " + _CAPITALS.lower())
-_BLOCK = 8_000_000  # bytes of text whose words a task counts at once
+_PLAIN = table(breaks=b".,;:!?\n\x0b\x0c\r", gaps=b"\t")  # phrases end at punctuation and line breaks
+_BLOCK = 3_000_000  # bytes of text whose words a task counts at once
 _PLACES = 1 << 26
 _COUNTS = "lang string, size int, phrase string, n long"
 
@@ -40,9 +39,9 @@ def _blocks(batches):
     """Texts of one language, up to ``_BLOCK`` bytes or a single longer text."""
     for batch in batches:
         texts = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
             size, held = texts.setdefault(lang, (0, []))
-            held.append(text.encode())
+            held.append(text.as_py())
             texts[lang] = size + len(held[-1]), held
             if texts[lang][0] >= _BLOCK:
                 yield lang, texts.pop(lang)[1]
@@ -50,19 +49,6 @@ def _blocks(batches):
             yield lang, held
 
 
-def _words(texts: list[bytes]):
-    """The distinct words, and for every word of the texts its place among them
-    and the piece that it is in; a piece ends at punctuation and line breaks."""
-    data = np.frombuffer(b"\n".join(texts).translate(_PLAIN), np.uint8)
-    gap = (data == 32) | (data == 10)
-    edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gap])])
-    coded = found.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy().astype(np.int64), np.searchsorted(np.flatnonzero(data == 10), starts)
-
-
 def _place(lang: str, hashes: list[np.ndarray]) -> np.ndarray:
     """The bit that stands for a phrase of these words."""
     at = np.full(len(hashes[0]), xxhash.xxh64_intdigest(lang.encode()), np.uint64)
@@ -97,7 +83,7 @@ def count_short(texts: DataFrame) -> DataFrame:
     the number of words of each language."""
     def count(batches):
         for lang, held in _blocks(batches):
-            words, codes, piece = _words(held)
+            words, codes, piece = split(held, _PLAIN)
             if len(codes):
                 together = np.flatnonzero(piece[1:] == piece[:-1])
                 yield pa.record_batch([[lang], pa.array([0], pa.int32()), [""], [len(codes)]], ["lang", "size", "phrase", "n"])
@@ -112,8 +98,8 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     def places(batches):
         for batch in batches:
             langs = batch.column("lang").to_pylist()
-            split = [p.encode().split(b" ") for p in batch.column("phrase").to_pylist()]
-            found = [_place(lang, [_hashes([w]) for w in words])[0] for lang, words in zip(langs, split)]
+            parts = [p.encode().split(b" ") for p in batch.column("phrase").to_pylist()]
+            found = [_place(lang, [_hashes([w]) for w in words])[0] for lang, words in zip(langs, parts)]
             yield pa.record_batch([pa.array(found, pa.int64())], ["at"])
 
     at = F.col("at") + 1
@@ -132,7 +118,7 @@ def count_long(texts: DataFrame, size: int, wanted: list[tuple[int, int, np.ndar
 
     def count(batches):
         for lang, held in _blocks(batches):
-            words, codes, piece = _words(held)
+            words, codes, piece = split(held, _PLAIN)
             if len(codes) < size:
                 continue
             hashes, last = _hashes(words.to_pylist())[codes], len(codes) - size + 1
