@@ -30,7 +30,7 @@ from sparklex.llm.packing import _tokenizer as byte_tokenizer
 from sparklex.sources.workspace import Workspace
 
 DOCS = 4_096  # documents in a block; with fewer bits set than a sixteenth, their numbers are stored instead
-_BYTES = 4_000_000  # bytes of text in a block, or a single longer text
+_BYTES = 1_500_000  # bytes of text in a block, or a single longer text
 _DOC_SUMS = ("n_a", "n_b", "n_groups", "n_links")
 
 
