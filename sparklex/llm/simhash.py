@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,23 +77,30 @@ def _links(sets: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def indexed(distinct: DataFrame) -> DataFrame:
+    """``f, key, n``: each fingerprint under the keys that it shares with others,
+    and how many have the key.
+
+    A key is a half without one bit, above it the number of that bit (0 to 63).
+    Rows are shuffled by key once, and those whose key nothing shares end there."""
+    keys = [F.shiftrightunsigned("f", bit // 32 * 32).bitwiseAND(F.lit(0xFFFFFFFF & ~(1 << bit % 32))).bitwiseOR(F.lit(bit << 32))
+            for bit in range(64)]
+    return distinct.select("f", F.explode(F.array(*keys)).alias("key")) \
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+
+
 def links(distinct: DataFrame, work: Workspace) -> DataFrame:
     """``a, b``: links between the distinct fingerprints in column ``f``."""
-    halves = F.array(*[F.lit(_signed(m)) for m in _masks(0, 64)])
-    keyed = distinct.select("f", F.explode(halves).alias("mask")) \
-        .select("f", "mask", F.col("f").bitwiseAND(F.col("mask")).alias("bits"))
-    shared = work.write(keyed.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared_keys")
-    met = work.write(keyed.join(shared, ["mask", "bits"]), "candidates")
-    key = ["mask", "bits"]
-    found = met.where(F.col("n") <= COMPARED_AT_ONCE).groupBy(*key).agg(F.collect_list("f").alias("set"))
+    met = work.write(indexed(distinct), "candidates")
+    found = met.where(F.col("n") <= COMPARED_AT_ONCE).groupBy("key").agg(F.collect_list("f").alias("set"))
     large = met.where(F.col("n") > COMPARED_AT_ONCE)
     if not large.isEmpty():
         # The halves of the other half: at most 2^18 fingerprints agree on both keys.
         low = F.array(*[F.lit(_signed(m)) for m in _masks(0, 32)])
         high = F.array(*[F.lit(_signed(m)) for m in _masks(32, 32)])
-        upper = F.shiftrightunsigned("mask", 32) != 0
-        again = large.select(*key, "f", F.explode(F.when(upper, low).otherwise(high)).alias("mask_2")) \
-            .groupBy(*key, "mask_2", F.col("f").bitwiseAND(F.col("mask_2"))).agg(F.collect_list("f").alias("set"))
+        upper = F.shiftright("key", 37) != 0
+        again = large.select("key", "f", F.explode(F.when(upper, low).otherwise(high)).alias("mask_2")) \
+            .groupBy("key", "mask_2", F.col("f").bitwiseAND(F.col("mask_2"))).agg(F.collect_list("f").alias("set"))
         found = found.select("set").union(again.where(F.size("set") > 1).select("set"))
     return found.select(F.inline(_links("set"))).distinct()
 
