@@ -87,16 +87,16 @@ def crawl_articles(categories: DataFrame, links: DataFrame, texts: DataFrame,
     """The first non-empty articles of each crawl in menu, then link order.
 
     Empty or missing articles cost nothing; an article under two categories is
-    kept each time. Output: ``crawl_id, rank, category_url, article_url, article``.
+    kept each time. Articles are ranked by their addresses alone; only the texts
+    of those that are kept are fetched, so ``texts`` is best a written table.
+    Output: ``crawl_id, rank, category_url, article_url, article``.
     """
+    texts = texts.withColumnRenamed("url", "article_url").where(F.col("article") != "")
     walk = categories.join(
         links.withColumnRenamed("page_url", "category_url").withColumnRenamed("link_pos", "article_pos"),
         ["crawl_id", "category_url"],
-    ).join(
-        texts.withColumnRenamed("url", "article_url").where(F.col("article") != ""),
-        ["crawl_id", "article_url"],
-    )
+    ).join(texts.select("crawl_id", "article_url"), ["crawl_id", "article_url"])
     w = Window.partitionBy("crawl_id").orderBy("link_pos", "article_pos")
-    ranked = walk.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= max_articles).select(
+    kept = walk.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= max_articles)
+    return kept.join(texts, ["crawl_id", "article_url"]).select(
         "crawl_id", "rank", "category_url", "article_url", "article")

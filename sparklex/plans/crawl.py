@@ -7,6 +7,7 @@ within each crawl is written once and every extraction reads that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparklex.operators import crawl as C
 from sparklex.sources.files import export_single_file, write_csv
@@ -55,8 +56,12 @@ def crawl_news_site(spark: SparkSession, data_dir: str, max_articles: int = C.MA
     exports it as one named CSV file.
     """
     run = CrawlRun(spark, data_dir)
+    categories = run.ws.stage("categories", run.categories)
+    # Only category pages are searched for links.
+    listing = run.pages().join(categories.select("crawl_id", F.col("category_url").alias("url")), ["crawl_id", "url"], "left_semi")
+    texts = run.ws.stage("article_texts", run.texts)
     articles = run.ws.stage("articles", lambda: C.crawl_articles(
-        run.categories(), run.links(), run.texts(), max_articles))
+        categories, C.article_links(listing, run.site), texts, max_articles))
     write_csv(articles, run.ws.path("articles_csv"))
     export_single_file(articles.orderBy("crawl_id", "rank"), run.ws.path("exports"), "articles.csv")
     return articles
