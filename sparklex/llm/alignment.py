@@ -204,7 +204,8 @@ def alignment(docs: DataFrame, byte_bpe: str, piece_model: bytes, workspace: Wor
         return pa.table([np.full(len(rows), table.column("block")[0].as_py()), rows.astype(np.int32), best[rows], total[rows]],
                         ["block", "row", "n_best", "count_sum"])
 
-    given = inverted.join(known, ["a", "b"]).select("block", "bitmap", "planes", "n", "best") \
+    # Pairs grow with the corpus, so their counts are never broadcast.
+    given = inverted.join(known.hint("merge"), ["a", "b"]).select("block", "bitmap", "planes", "n", "best") \
         .groupBy("block").applyInArrow(give_back, "block long, row int, n_best long, count_sum long")
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return encoded.where("row is not null").join(given, ["block", "row"], "left") \
