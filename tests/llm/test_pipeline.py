@@ -20,3 +20,16 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark):
+    passage = "\n".join(" ".join(f"line{i} word{i} more{i} and{i}" for _ in range(3)) for i in range(12))
+    rows = [(1, passage + "\nfirst end", "k1", "r1"), (2, passage + "\nanother end here", "k2", None), (3, "its own few words", None, "r3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, removed_lines string")
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    got = {r.doc_id: r for r in cut.collect()}
+    assert {i: (r.key, r.removed_lines) for i, r in got.items()} == {1: ("k1", "r1"), 2: ("k2", None), 3: (None, "r3")}
+    assert got[1].text == rows[0][1] and got[2].text == "another end here"
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows)
