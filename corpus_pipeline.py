@@ -32,20 +32,24 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut later copies of passages; documents of which nothing is left go."""
-    cut = linededup.remove_repeated_lines(docs)
-    return cut.where((F.size("removed_lines") == 0) | (F.trim("text") != "")).select(*docs.columns)
+    # Other columns travel as one, so that none clashes with what is added.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = linededup.remove_repeated_lines(docs.select("doc_id", "text", F.struct(*others or ["doc_id"]).alias("others")))
+    return cut.where((F.size("removed_lines") == 0) | (F.trim("text") != "")) \
+        .select([F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the
     smallest id, or any if none has an id. Of repeated rows one stays."""
     kind = f"struct<no_id: boolean, id: {docs.schema['doc_id'].dataType.simpleString()}, text_id: long>"
-    keyed = docs.withColumn("key", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind))
-    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(kind)
+    keyed = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     # There are too many to broadcast. The join leaves equal keys together, so
     # dropping repeated rows needs no exchange of its own.
-    return keyed.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    return keyed.join(kept.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
