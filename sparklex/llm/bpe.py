@@ -43,12 +43,20 @@ class PerfectHash:
 
     Keys fall into small buckets; each bucket, largest first, gets the first
     displacement that moves its keys to free slots. A bucket with one key
-    stores its slot directly, as a negative number.
+    stores its slot directly, as a negative number. If a bucket finds no room in
+    ``TRIES`` displacements, all keys are hashed anew with the next seed.
     """
 
+    TRIES = 1 << 20
+
     def __init__(self, keys: list[bytes]):
-        self.n, self.n_buckets = len(keys), len(keys) // 4 + 1
-        hashes = np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64)
+        self.n, self.n_buckets, self.seed = len(keys), len(keys) // 4 + 1, 0
+        while (shift := self._place(np.array([xxhash.xxh64_intdigest(k, self.seed) for k in keys], np.uint64))) is None:
+            self.seed += 1
+        self.shift = shift
+
+    def _place(self, hashes: np.ndarray) -> list[int] | None:
+        """The displacement of each bucket, or None if one found no room."""
         bucket = (hashes % np.uint64(self.n_buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         sizes = np.bincount(bucket, minlength=self.n_buckets)
@@ -59,27 +67,37 @@ class PerfectHash:
             if sizes[b] < 2:
                 break
             own = hashes[order[starts[b]:starts[b + 1]]]
-            first, found = 0, None
-            while found is None:
-                tries = np.arange(first, first + 256, dtype=np.uint64)
-                mixed = (own[:, None] + tries * np.uint64(_STEP)) * np.uint64(_MIX)
-                slots = np.sort((mixed >> np.uint64(32)) % np.uint64(self.n), axis=0).astype(np.int64)
-                good = free[slots].all(axis=0) & (np.diff(slots, axis=0) > 0).all(axis=0)
-                if good.any():
-                    found = int(good.argmax())
-                else:
-                    first += 256
-            free[slots[:, found]] = False
-            shift[b] = first + found
-        single = np.flatnonzero(sizes == 1)
-        shift[single] = -1 - np.flatnonzero(free)
-        self.shift = shift.tolist()
+            first, step = 0, 256
+            while first < self.TRIES:
+                slots = self._slots(own[:, None], np.arange(first, first + step, dtype=np.uint64))
+                good = free[slots].all(axis=0)
+                slots = np.sort(slots[:, good], axis=0)
+                apart = (np.diff(slots, axis=0) > 0).all(axis=0)
+                if apart.any():
+                    free[slots[:, apart.argmax()]] = False
+                    shift[b] = first + np.flatnonzero(good)[apart.argmax()]
+                    break
+                first, step = first + step, min(2 * step, 1 << 14)
+            else:
+                return None
+        shift[sizes == 1] = -1 - np.flatnonzero(free)
+        return shift.tolist()
+
+    def _slots(self, hashes: np.ndarray, displacement: np.ndarray) -> np.ndarray:
+        """``slot`` for many hashes and displacements. The product after the
+        exclusive or scatters a bucket's keys anew with every displacement."""
+        mixed = (hashes ^ displacement * np.uint64(_STEP)) * np.uint64(_MIX)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(_STEP)
+        return ((mixed >> np.uint64(32)) % np.uint64(self.n)).astype(np.int64)
 
     def slot(self, key: bytes) -> int:
         """The slot of ``key``; a key that was not given gets any slot."""
-        h = xxhash.xxh64_intdigest(key)
+        h = xxhash.xxh64_intdigest(key, self.seed)
         d = self.shift[h % self.n_buckets]
-        return -1 - d if d < 0 else (((h + d * _STEP) * _MIX & _MASK) >> 32) % self.n
+        if d < 0:
+            return -1 - d
+        mixed = (h ^ d * _STEP & _MASK) * _MIX & _MASK
+        return (((mixed ^ mixed >> 32) * _STEP & _MASK) >> 32) % self.n
 
 
 class Codec:
@@ -190,7 +208,7 @@ class WordMemo(Memo):
             cut = self.word_start.search(text, start + BLOCK)
             stop = cut.start() if cut else len(text)
             block, start = text[start:stop], stop
-            first, *rest = self.word_start.split(block) if self.wide_gap(block) else block.split(" ")
+            first, *rest = self.word_start.split(block) if block[-1] == " " or self.wide_gap(block) else block.split(" ")
             out.append(self.ids_of(first) + b"".join(map(self.__getitem__, rest)))
         return b"".join(out)
 

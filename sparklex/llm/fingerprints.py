@@ -2,9 +2,10 @@
 
 A k-mer (23 bytes) is an anchor if the smallest hash among its inner 8-byte
 substrings lies at either edge. The choice depends on the k-mer alone, so the
-same passage has the same anchors in any document. A fingerprint holds the 64
-anchors with the smallest hashes and where each stands; two fingerprints are
-compared by the anchors they share in the same order.
+same passage has the same anchors in any document. A fingerprint holds one in
+32 anchors, those with the smallest hashes, but at least 64, and where each
+stands; two fingerprints are compared by the anchors they share in the same
+order. So a shared passage shows in long texts too.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 INNER, WINDOW = 8, 16
 K = INNER + WINDOW - 1
 ANCHORS = 64
+# Hashes (of 32 bits) below this are kept in any text: one in 32.
+ALWAYS_KEPT = 1 << 27
 _BLOCK = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,23 +62,30 @@ def sketch(text: str | None) -> str:
     each of the kept anchors, by hash. A null or empty text gives ''."""
     at, hashes = anchors((text or "").encode())
     hashes, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    kept = np.empty((min(len(hashes), ANCHORS), 2), ">u4")
-    kept[:, 0], kept[:, 1] = hashes[:ANCHORS], at[first[:ANCHORS]]
+    n = max(min(len(hashes), ANCHORS), int(np.searchsorted(hashes, np.uint64(ALWAYS_KEPT))))
+    kept = np.empty((n, 2), ">u4")
+    kept[:, 0], kept[:, 1] = hashes[:n], at[first[:n]]
     return kept.tobytes().hex()
 
 
+def _known_below(kept: dict[int, int]) -> int:
+    """Below which hash a fingerprint has every anchor of its text."""
+    return 1 << 32 if len(kept) < ANCHORS else max(ALWAYS_KEPT, max(kept) + 1)
+
+
 def compare(a: str, b: str) -> float:
     """Estimated share of anchors that two texts have in common, in the same
     order: 1 for equal texts, 0 without a shared anchor."""
     if a == b:
         return 1.0
     one, two = ({int(x[i:i + 8], 16): int(x[i + 8:i + 16], 16) for i in range(0, len(x), 16)} for x in (a, b))
-    union = sorted(one.keys() | two.keys())[:ANCHORS]
+    known = min(_known_below(one), _known_below(two))
+    union = [h for h in one.keys() | two.keys() if h < known]
     ends: list[int] = []  # of the longest rising runs of positions
     for _, at in sorted((one[h], two[h]) for h in union if h in one and h in two):
         i = bisect_left(ends, at)
         ends[i:i + 1] = [at]
-    return len(ends) / len(union)
+    return len(ends) / len(union) if union else 0.0
 
 
 @F.arrow_udf(T.StringType())

@@ -35,6 +35,29 @@ def test_perfect_hash_is_minimal():
     assert 0 <= found.slot(b"unknown") < 5000
 
 
+def test_perfect_hash_of_small_vocabularies():
+    for n in [*range(1, 130), 500, 1000, 2000]:
+        keys = [f"{n}:{i}".encode() for i in range(n)]
+        assert sorted(map(bpe.PerfectHash(keys).slot, keys)) == list(range(n))
+
+
+def test_perfect_hash_starts_again_with_another_seed(monkeypatch):
+    monkeypatch.setattr(bpe.PerfectHash, "TRIES", 256)
+    keys = [str(i).encode() for i in range(25)]
+    found = bpe.PerfectHash(keys)
+    assert found.seed > 0 and sorted(map(found.slot, keys)) == list(range(25))
+
+
+def test_tokens_of_white_space_at_the_end():
+    entries = [bytes([x]) for x in range(256)] + [b"  ", b"\n ", b" a"]
+    ranks = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(entries))
+    standard = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks={t: i for i, t in enumerate(entries)})
+    coder = bpe.Codec(ranks)
+    for text in ("a  ", "a a  ", "a\n ", "a ", "  ", " ", "a  a", "a   a  "):
+        assert np.frombuffer(coder.encode(text), np.int32).tolist() == standard.encode_ordinary(text), text
+
+
 def test_encoding_equals_a_standard_encoder_and_decodes(texts, ranks):
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     standard = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
@@ -110,6 +133,17 @@ def test_likeness():
     assert fingerprints.compare(fingerprints.sketch("ab"), fingerprints.sketch("ab")) == 1
 
 
+def test_likeness_of_long_texts_with_a_common_passage():
+    """The estimate stays near the share of anchors that all of both texts have in common."""
+    shared = made_up_text(1, 500)
+    a, b = (f"{made_up_text(i, 6000)} {shared} {made_up_text(i + 1, 6000)}" for i in (2, 4))
+    one, two = (set((fingerprints.anchors(t.encode())[1] >> np.uint64(32)).tolist()) for t in (a, b))
+    exact = len(one & two) / len(one | two)
+    found = fingerprints.compare(fingerprints.sketch(a), fingerprints.sketch(b))
+    assert found > 0 and abs(found - exact) < 0.03
+    assert fingerprints.compare(fingerprints.sketch(a), fingerprints.sketch("short text")) == 0
+
+
 def test_next_text_by_descending_id(spark):
     ids = random.Random(5).sample(range(10_000), 300)
     docs = spark.createDataFrame([(i, f"t{i}" if i % 7 else None) for i in ids], "doc_id long, text string")
