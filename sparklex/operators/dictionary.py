@@ -139,15 +139,22 @@ def fetch_requests(vocab: DataFrame, dict_pages: DataFrame,
     )
 
 
-def missing_words(dict_pages: DataFrame) -> DataFrame:
-    """``words`` whose latest conclusive lookup (found or not found) did not find
-    them; failed fetches prove nothing."""
+FOUND, NOT_THERE = 200, 404
+
+
+def words_by_lookup(dict_pages: DataFrame, status: int) -> DataFrame:
+    """``words`` whose latest conclusive lookup (found or not found) has ``status``;
+    failed fetches prove nothing."""
     last = F.max_by("status", F.struct("fetched_at", "fetch_id"))
-    return dict_pages.where(F.col("status").isin(200, 404)).groupBy(F.col("word").alias("words")) \
-        .agg(last.alias("status")).where("status = 404").select("words")
+    return dict_pages.where(F.col("status").isin(FOUND, NOT_THERE)).groupBy(F.col("word").alias("words")) \
+        .agg(last.alias("status")).where(F.col("status") == status).select("words")
+
+
+def missing_words(dict_pages: DataFrame) -> DataFrame:
+    """``words`` that the dictionary doesn't have."""
+    return words_by_lookup(dict_pages, NOT_THERE)
 
 
-FOUND, NOT_THERE = 200, 404
 # A snapshot keeps two rows of an address at most: its latest conclusive fetch
 # and its latest failed one. At equal times a later round of lookups wins.
 SNAPSHOT_KEYS = ("url", "conclusive")

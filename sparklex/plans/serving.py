@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparklex.operators import feed as FD
 from sparklex.operators import graph as G
+from sparklex.operators import history as H
 from sparklex.operators import keys as K
 from sparklex.operators import messages as M
 from sparklex.operators import sketches as SK
@@ -159,6 +160,35 @@ def update_word_store(spark: SparkSession, data_dir: str, store: str | None = No
                          _word_keys(spark, data_dir), Workspace(spark))
 
 
+def extend_history(feed: DataFrame, store: VersionedTables, ws: Workspace) -> DataFrame:
+    """Put the exports in ``feed`` into the dictionary history in ``store``, each at
+    its date, whatever the order in which they land. Returns the whole history.
+
+    A file that the history has is not read again. Only words with new records
+    get their versions anew."""
+    version = store.version()
+    if version:
+        feed = feed.join(store.read("exports", version), "file_name", "left_anti")
+    exports = ws.write(feed.select("file_name").distinct(), "new_exports")
+    if version and exports.isEmpty():
+        return store.read("history", version)
+    records = ws.write(H.export_records(feed), "new_export_records")
+    if not version:
+        return store.read("history", store.commit(0, exports=exports, records=records, history=H.versions(records)))
+    all_records = store.read("records", version).unionByName(records)
+    changed = ws.write(H.versions(all_records.join(records.select("words").distinct(), "words", "left_semi")), "new_versions")
+    return store.read("history", store.commit(
+        version, exports=store.read("exports", version).unionByName(exports), records=all_records,
+        history=replaced(store.read("history", version), changed, ["words"])))
+
+
+def dictionary_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of each word's dictionary record, with the time for which it
+    was valid. ``store`` is the folder of the history, by default the one kept
+    for ``data_dir``."""
+    return extend_history(_feed(spark, data_dir), store_for(spark, "dictionary_history", data_dir, store), Workspace(spark))
+
+
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.vertices(_feed(spark, data_dir))
 
