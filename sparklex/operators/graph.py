@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklex.operators.keys import FEED_ORDER
+from sparklex.operators.lexicon import salted_join
 from sparklex.sources.workspace import Workspace
 
 # Node columns with the columns that become their properties.
@@ -94,22 +95,28 @@ def connected_components(members: DataFrame, pairs: DataFrame, ws: Workspace,
                          name: str = "families") -> DataFrame:
     """``member, family``: the smallest member of each connected component.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes, which takes at most the
-    component diameter plus one rounds. Edges are made symmetric and
-    de-duplicated once; the label table is written every round.
+    Each round every vertex takes the smallest label among its own, those of its
+    neighbours and that of the vertex its label names, so labels cross a long
+    chain in ever longer jumps. Rounds stop when no label changes. Edges are
+    made symmetric and de-duplicated once; the label table is written every
+    round. Rows of a vertex with very many neighbours, or of a very large
+    component, are spread over several tasks.
     """
     sym = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")) \
         .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))) \
         .where(F.col("src") != F.col("dst")).distinct()
     sym = ws.write(sym, f"{name}_edges")
+    neighbours = ws.write(sym.groupBy("src").agg(F.count(F.lit(1)).alias("n")), f"{name}_neighbours")
     labels = ws.write(members.select("member", F.col("member").alias("family")), f"{name}_0")
     i = 0
     while True:
         i += 1
-        offers = sym.join(labels.withColumnRenamed("member", "src"), "src") \
+        offers = salted_join(sym, labels.withColumnRenamed("member", "src"), "src", neighbours, ["dst"]) \
             .select(F.col("dst").alias("member"), "family")
-        best = labels.unionByName(offers).groupBy("member").agg(F.min("family").alias("family"))
+        sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+        of_label = labels.select(F.col("member").alias("family"), F.col("family").alias("next"))
+        jumps = salted_join(labels, of_label, "family", sizes, ["member"]).select("member", F.col("next").alias("family"))
+        best = labels.unionByName(offers).unionByName(jumps).groupBy("member").agg(F.min("family").alias("family"))
         new = ws.write(best, f"{name}_{i}")
         changed = new.alias("n").join(labels.alias("o"), "member") \
             .where(F.col("n.family") != F.col("o.family")).limit(1).count()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklex.functions import text as T
+from sparklex.operators.lexicon import salted_join
 
 MAX_PHRASE_WORDS = 5
 
@@ -114,20 +115,23 @@ def collocations(cleaned: DataFrame, workspace) -> DataFrame:
 
     Pairs are formed inside each text's word array, so only their counts are
     shuffled. With ``total`` pairs, of which a start with the first word and b end
-    with the second, chance gives a * b / total. The comparison is exact.
+    with the second, chance gives a * b / total. The comparison is exact. The
+    pairs of a word with very many partners are spread over several tasks.
     """
     words = cleaned.select(split_words(F.col("text")).alias("w")).where(F.size("w") > 1)
     n_pairs = F.size("w") - 1
     pairs = words.select(F.explode(F.arrays_zip(
         F.slice("w", 1, n_pairs).alias("first_word"), F.slice("w", 2, n_pairs).alias("second_word"))).alias("pair")).select("pair.*")
     counts = workspace.write(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word_pairs")
-    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("a"))
-    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("b"))
+    firsts = counts.groupBy("first_word").agg(F.sum("n").alias("a"), F.count(F.lit(1)).alias("partners"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n").alias("b"), F.count(F.lit(1)).alias("partners"))
     total = F.lit(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     exact = lambda c: c.cast("decimal(18,0)")
     above = exact(F.col("n")) * exact(total) > exact(F.col("a")) * exact(F.col("b"))
     expected = F.col("a").cast("double") * F.col("b") / total
-    return counts.join(firsts, "first_word").join(seconds, "second_word").where(above).select(
+    with_a = salted_join(counts, firsts.drop("partners"), "first_word", firsts.select("first_word", F.col("partners").alias("n")), ["second_word"])
+    with_b = salted_join(with_a, seconds.drop("partners"), "second_word", seconds.select("second_word", F.col("partners").alias("n")), ["first_word"])
+    return with_b.where(above).select(
         "first_word", "second_word", "n", expected.alias("expected"), (F.col("n") / expected).alias("lift"))
 
 

@@ -1,9 +1,13 @@
 """Word pairs, unlisted words, complete entity pages and the entity network on small rows made up for the test."""
 
+from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from sparklex.operators import dictionary as D
 from sparklex.operators import entities as E
+from sparklex.operators import graph as G
 from sparklex.operators import tokens as TK
 from sparklex.sources.workspace import Workspace
 
@@ -23,6 +27,31 @@ def test_collocations_equal_a_plain_count(spark):
     assert TK.collocations(cleaned.where("false"), Workspace(spark)).count() == 0
 
 
+def test_collocations_of_a_word_in_half_of_all_pairs(spark):
+    """Many partners of one word, which are spread over several tasks."""
+    texts = [f"hot w{i} x{i % 7}" for i in range(3000)] + ["x1 x2"] * 5
+    pairs = Counter(p for t in texts for p in zip(t.split(), t.split()[1:]))
+    firsts, seconds = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        firsts[a] += n
+        seconds[b] += n
+    total = sum(pairs.values())
+    expected = {p: n for p, n in pairs.items() if n * total > firsts[p[0]] * seconds[p[1]]}
+    got = TK.collocations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Workspace(spark)).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == expected and len(got) == len(expected)
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(150)]
+    hub = [("hub", f"leaf{i}") for i in range(2000)]
+    pairs = spark.createDataFrame(chain + hub + [("self", "self")], "a string, b string")
+    members = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
+    ws = Workspace(spark)
+    got = {r.member: r.family for r in G.connected_components(members, pairs, ws).collect()}
+    assert got == {x: "c000" for p in chain for x in p} | {x: "hub" for p in hub for x in p} | {"self": "self"}
+    assert not ws.has("families_12")  # one step a round would take 151 rounds
+
+
 def test_missing_words_ignore_failed_fetches(spark):
     day = lambda d: datetime(2024, 1, d)
     rows = [(1, "gone", 200, day(1)), (2, "gone", 404, day(2)), (3, "gone", 500, day(3)), (4, "back", 404, day(1)),
