@@ -67,8 +67,9 @@ def examples(documents: DataFrame, listed: DataFrame) -> DataFrame:
     placed = documents.where(F.col("article").isNotNull()) \
         .select("doc_id", F.posexplode(sentences(F.col("article"))).alias("at", "sentence"))
     words = placed.select("doc_id", "at", split_words(clean_text(F.col("sentence"))).alias("w"))
-    best = words.where(F.size("w") >= MIN_EXAMPLE_WORDS) \
-        .select(F.struct(F.size("w").alias("n"), "doc_id", "at").alias("place"), F.explode(F.array_distinct("w")).alias("words")) \
+    # Filtered after the explode: a filter before it would clean each sentence twice.
+    best = words.select(F.struct(F.size("w").alias("n"), "doc_id", "at").alias("place"), F.explode_outer(F.array_distinct("w")).alias("words")) \
+        .where(F.col("words").isNotNull() & (F.col("place.n") >= MIN_EXAMPLE_WORDS)) \
         .groupBy("words").agg(F.min("place").alias("place"))
     chosen = listed.join(best, "words", "left").select("words", "place.doc_id", "place.at")
     found = chosen.where(F.col("at").isNotNull()).join(placed, ["doc_id", "at"])
