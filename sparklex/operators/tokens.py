@@ -80,6 +80,24 @@ def entity_candidates(cased: DataFrame) -> DataFrame:
     )
 
 
+def phrase_windows(cased: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> DataFrame:
+    """``(doc_id, start_pos, run)``: for each candidate but a document's last, the
+    title-cased words of the up to ``max_words`` candidates that begin with it."""
+    cands = F.col("cands")
+    window = lambda c, i: F.struct(c["pos"].alias("start_pos"), F.transform(
+        F.slice(cands, i + 1, max_words), lambda x: T.title_case(x["word"])).alias("run"))
+    return candidate_arrays(cased).select("doc_id", F.explode(F.transform(cands, window)).alias("w")) \
+        .select("doc_id", "w.*").where(F.size("run") >= 2)
+
+
+def window_phrases(windows: DataFrame) -> DataFrame:
+    """The phrases of two or more words that begin each window, joined by ``_``:
+    ``(doc_id, start_pos, n_words, phrase)``."""
+    phrases = F.transform(F.sequence(F.lit(2), F.size("run")), lambda k: F.struct(
+        k.alias("n_words"), F.array_join(F.slice("run", 1, k), "_").alias("phrase")))
+    return windows.select("doc_id", "start_pos", F.explode(phrases).alias("p")).select("doc_id", "start_pos", "p.*")
+
+
 def candidate_phrases(cased: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> DataFrame:
     """Every run of 2..``max_words`` consecutive candidates within a document.
 
@@ -88,25 +106,20 @@ def candidate_phrases(cased: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> Da
     title-cased and the words are joined by ``_``.
     Output: ``(doc_id, start_pos, n_words, phrase)``.
     """
-    cands = F.col("cands")
-    n = F.size(cands)
-
-    def runs_from(i):
-        lengths = F.sequence(F.lit(2), F.least(F.lit(max_words), n - i))
-        return F.transform(lengths, lambda k: F.struct(
-            cands[i]["pos"].alias("start_pos"),
-            k.alias("n_words"),
-            F.array_join(F.transform(F.slice(cands, i + 1, k),
-                                     lambda x: T.title_case(x["word"])), "_").alias("phrase"),
-        ))
-
-    phrases = F.flatten(F.transform(F.sequence(F.lit(0), n - 2), runs_from))
-    return (
-        candidate_arrays(cased)
-        .where(F.size("cands") >= 2)
-        .select("doc_id", F.explode(phrases).alias("p"))
-        .select("doc_id", "p.start_pos", "p.n_words", "p.phrase")
-    )
+    return window_phrases(phrase_windows(cased, max_words))
+
+
+def phrases_for_titles(cased: DataFrame, titles: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> DataFrame:
+    """The candidate phrases that begin with the first word of a ``title``.
+
+    The titles' first words are an index: a phrase is formed only where one of
+    them stands, so most phrases are never built or shuffled. The places of a
+    frequent first word are spread over several tasks."""
+    first_word = lambda c: F.substring_index(F.replace(c, F.lit("_"), F.lit(" ")), " ", 1)
+    index = titles.where(F.col("title").contains(" ")).select(first_word(F.col("title")).alias("first")).distinct()
+    windows = phrase_windows(cased, max_words).withColumn("first", first_word(F.col("run")[0]))
+    counts = windows.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
+    return window_phrases(salted_join(windows, index, "first", counts, ["doc_id", "start_pos"]))
 
 
 def collocations(cleaned: DataFrame, workspace) -> DataFrame:

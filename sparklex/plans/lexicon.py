@@ -27,6 +27,7 @@ from sparklex.operators import dictionary as D
 from sparklex.operators import lexicon as L
 from sparklex.operators import reports as R
 from sparklex.operators import roots as RT
+from sparklex.operators import spelling as SP
 from sparklex.operators import tokens as TK
 from sparklex.operators.sentiment import hash_model_factory, score_words
 from sparklex.operators.snapshot import newer, replaced
@@ -436,3 +437,18 @@ def unlisted_words(spark: SparkSession, data_dir: str) -> DataFrame:
     run = LexiconRun(spark, data_dir)
     docs = TK.distinct_documents(read_table(spark, data_dir, "news_articles").select("doc_id", "published_at"))
     return TK.word_spread(run.tokens(), docs).join(D.missing_words(run.dict_pages()), "words", "left_semi")
+
+
+def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each news word that the dictionary doesn't have, the dictionary words
+    that it may be a misspelling of, the most used first."""
+    run = LexiconRun(spark, data_dir)
+    unlisted = run.vocabulary().join(D.missing_words(run.dict_pages()), "words", "left_semi")
+    return SP.suggestions(unlisted, D.words_by_lookup(run.dict_pages(), D.FOUND), run.vocabulary())
+
+
+def infer_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely root of each news word for which the dictionary gives none, from
+    the prefixes and suffixes that its derived words show."""
+    run = LexiconRun(spark, data_dir)
+    return RT.inferred_roots(run.vocabulary(), run.pages_by_word())

@@ -3,7 +3,8 @@
 Stages exchange Parquet; CSV/TSV is what the lexicon is exported as and what
 downstream loaders read. Writes are parallel (one part file per task) by
 default. ``export_single_file`` joins the parts into one named file with the
-Hadoop FileSystem API, so it works on any Hadoop-compatible store.
+Hadoop FileSystem API, so it works on any Hadoop-compatible store; on HDFS no
+data pass through Spark's driver.
 """
 
 from __future__ import annotations
@@ -103,13 +104,36 @@ def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_csv(df, path, sep="\t", mode=mode)
 
 
+def join_files(spark: SparkSession, fs, parts: list, joined) -> None:
+    """Join the files ``parts``, none of them empty, into the new file ``joined``,
+    in the folder of all but the first.
+
+    HDFS appends files to another without moving their data, and ``parts`` are gone
+    then. Other stores lack this or replace the first file, so there the bytes are copied."""
+    hadoop = spark._jvm.org.apache.hadoop
+    if fs.getUri().getScheme() == "hdfs":
+        fs.rename(parts[0], joined)
+        if parts[1:]:
+            rest = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
+            for i, part in enumerate(parts[1:]):
+                rest[i] = part
+            fs.concat(joined, rest)
+        return
+    out = fs.create(joined)
+    for part in parts:
+        source = fs.open(part)
+        hadoop.io.IOUtils.copyBytes(source, out, spark._jsc.hadoopConfiguration(), False)
+        source.close()
+    out.close()
+
+
 def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",") -> str:
     """Export a table of any size as one headed CSV/TSV file named ``file_name``.
 
-    Spark writes headless parts in parallel into a fresh folder; their bytes are
-    then joined in order behind one header, through the Hadoop FileSystem API,
-    and the parts, made by this call, are removed. An existing ``file_name`` is
-    never replaced, and the name appears only once the file is complete.
+    Spark writes headless parts in parallel into a fresh folder; they are then
+    joined in order behind one header (see ``join_files``), and what this call made
+    on the way is removed. An existing ``file_name`` is never replaced, and the name
+    appears only once the file is complete.
     """
     spark, folder = df.sparkSession, folder.rstrip("/")
     hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
@@ -121,13 +145,10 @@ def export_single_file(df: DataFrame, folder: str, file_name: str, sep: str = ",
     header = spark.createDataFrame([tuple(df.columns)], T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
     write_csv(header.coalesce(1), f"{work}/0", sep=sep, mode="errorifexists", header=False)
     write_csv(df, f"{work}/1", sep=sep, mode="errorifexists", header=False)
-    joined = hadoop.fs.Path(f"{work}/joined")
-    out = fs.create(joined)
-    for part in sorted(x.getPath().toString() for x in fs.globStatus(hadoop.fs.Path(f"{work}/[01]/part-*"))):
-        source = fs.open(hadoop.fs.Path(part))
-        hadoop.io.IOUtils.copyBytes(source, out, conf, False)
-        source.close()
-    out.close()
+    found = [x for x in fs.globStatus(hadoop.fs.Path(f"{work}/[01]/part-*")) if x.getLen()]
+    parts = [hadoop.fs.Path(p) for p in sorted(x.getPath().toString() for x in found)]
+    joined = hadoop.fs.Path(f"{work}/1/joined")
+    join_files(spark, fs, parts, joined)
     fs.rename(joined, target)
     fs.delete(hadoop.fs.Path(work), True)
     return f"{folder}/{file_name}"

@@ -8,15 +8,16 @@ micro-batch is merged through ``foreachBatch`` into replay-safe batch logs
   row that set them) and the distinct edges; the graph is the log compacted by
   ``max_by`` over that order and by ``distinct``. Stream and batch agree
   whatever the micro-batch boundaries.
-* records: per batch, the first rows of words not seen before, tags not seen
-  before for a word, keys for the new words (numbered after the largest key
-  so far, in order of first row), and the upserted records of the words the
-  batch touched. A key, once given, is never changed by a later batch.
+* records: per batch, the first rows of words and the first rows of their tags as
+  far as they are new or earlier than those seen before, keys for the new words
+  (numbered after the largest key so far, in order of first row), and the upserted
+  records of the words the batch touched. The fields of a record are the same in
+  whatever order files land. A key, once given, is never changed by a later batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +112,12 @@ KEYS_LOG = _fields(("words", S), ("seq", T.LongType()), ("key", S))
 RECORDS_LOG = _fields(("key", S), ("words", S), ("fields", PROPS))
 
 
+def _earlier(found: DataFrame, seen: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """The rows of ``found`` whose keys aren't in ``seen``, or only with a later ``order``."""
+    known = seen.groupBy(*keys).agg(F.min(order).alias("_known"))
+    return found.join(known, keys, "left").where(F.col("_known").isNull() | (order < F.col("_known"))).select(*found.columns)
+
+
 class RecordSink:
     """Word keys and key-value records kept as batch logs under ``root``."""
 
@@ -129,16 +136,15 @@ class RecordSink:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; a replay of ``batch_id`` rewrites the same deltas.
 
-        Batches arrive in arrival order, so a word's first row never changes
-        once seen: only first rows of new words and new (word, tag) pairs are
-        logged, which keeps both logs as large as the state, not the history.
+        Only first rows of new words and new (word, tag) pairs are logged, and
+        those that a late file brings although they come before the known ones.
+        So both logs grow with the state and late files, not with the history.
         """
         rows = K.loadable(typed_feed(batch))
-        seen = self.firsts.read(before=batch_id).select("words")
-        firsts = K.first_rows(rows).join(seen, "words", "left_anti")
-        self.firsts.write(firsts, batch_id)
-        seen_tags = self.tags.read(before=batch_id).select("words", "pos_tag")
-        self.tags.write(K.first_seen_tags(rows).join(seen_tags, ["words", "pos_tag"], "left_anti"), batch_id)
+        seen = self.firsts.read(before=batch_id)
+        self.firsts.write(_earlier(K.first_rows(rows), seen, ["words"], F.struct(*K.FEED_ORDER)), batch_id)
+        seen_tags = self.tags.read(before=batch_id)
+        self.tags.write(_earlier(K.first_seen_tags(rows), seen_tags, ["words", "pos_tag"], F.col("first")), batch_id)
         ws = Workspace(self.spark, root=f"{self.root}/scratch", name=f"batch-{batch_id}")
         known = self.known_keys(before=batch_id)
         keyed = K.assign_keys(self.firsts.read(before=batch_id + 1).where(F.col("batch_id") == batch_id)

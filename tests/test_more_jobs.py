@@ -6,6 +6,7 @@ from urllib.parse import quote
 import pytest
 
 import brute
+from sparklex.operators import tokens as TK
 from sparklex.plans import entities as PE
 from sparklex.plans import lexicon as PL
 from sparklex.plans import serving as PS
@@ -32,6 +33,16 @@ def test_entity_candidates_and_links(spark, data_dir):
     assert set(rows(PE.link_phrase_entities(spark, data_dir))) == {(t, ti, s) for ti, t, s in typed if ti in phrases}
 
 
+def test_phrases_are_formed_only_where_titles_start(spark):
+    cased = spark.createDataFrame([(1, "Kuala Lumpur dan Kuala Terengganu Baru"), (2, "Shah_alam Kuala"), (3, "Kuala"), (4, "")],
+                                  "doc_id long, text string")
+    titles = spark.createDataFrame([("Kuala Lumpur",), ("Shah Alam Kuala",), ("Terengganu",), (None,)], "title string")
+    every = {tuple(r) for r in TK.candidate_phrases(cased).collect()}
+    got = [tuple(r) for r in TK.phrases_for_titles(cased, titles).collect()]
+    assert set(got) == {p for p in every if p[3].startswith(("Kuala_", "Shah_"))} and len(got) == len(set(got)) == 7
+    assert len(every) == 11
+
+
 def test_entity_lookup_requests(spark, data_dir):
     import json
     answered = set()

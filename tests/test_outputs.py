@@ -5,7 +5,7 @@ from collections import Counter
 
 from sparklex.plans import crawl as PC
 from sparklex.plans import entities as PE
-from sparklex.sources.files import export_single_file, read_csv, read_tsv, write_tsv
+from sparklex.sources.files import export_single_file, join_files, read_csv, read_tsv, write_tsv
 from sparklex.sources.workspace import Workspace
 
 
@@ -71,6 +71,45 @@ def test_delimited_round_trip_keeps_odd_values(spark):
         x for name in ("odd", "many", "empty") for x in (f"{name}.tsv", f".{name}.tsv.crc"))
 
 
+class AppendingFileSystem:
+    """A local file system that joins files as HDFS does."""
+
+    def __init__(self, fs):
+        self.fs = fs
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def getUri(self):
+        return self
+
+    def getScheme(self):
+        return "hdfs"
+
+    def concat(self, target, sources):
+        target = target.toUri().getPath()
+        with open(target, "ab") as out:
+            for source in (x.toUri().getPath() for x in sources):
+                assert os.path.dirname(source) == os.path.dirname(target) and os.path.getsize(source)
+                with open(source, "rb") as f:
+                    out.write(f.read())
+                os.remove(source)
+
+
+def test_parts_are_joined_in_place_where_possible(spark, tmp_path):
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    real = path(str(tmp_path)).getFileSystem(spark._jsc.hadoopConfiguration()).getRawFileSystem()
+    for kind, fs, n in [("joins", AppendingFileSystem(real), 3), ("copies", real, 3), ("joins", AppendingFileSystem(real), 1)]:
+        folder = tmp_path / f"{kind}{n}"
+        (folder / "0").mkdir(parents=True)
+        (folder / "1").mkdir()
+        files = [folder / "0" / "a", folder / "1" / "a", folder / "1" / "b"][:n]
+        for i, file in enumerate(files):
+            file.write_text(f"line {i}\n")
+        join_files(spark, fs, [path(str(f)) for f in files], path(str(folder / "1" / "joined")))
+        assert (folder / "1" / "joined").read_text() == "".join(f"line {i}\n" for i in range(n))
+
+
 def test_command_line_writes_job_result(spark, sf001):
     from sparklex.__main__ import main
     ws = Workspace(spark)
