@@ -53,8 +53,9 @@ def _count(batches):
 
 def train(labelled: DataFrame, docs_per_language: int = 1500, max_contexts: int = 12_000) -> Model:
     """Learn from the columns ``lang`` and ``text``; rows with a null in either,
-    or an empty text, teach nothing. Of the longest contexts the most frequent
-    ``max_contexts`` are kept."""
+    or an empty text, teach nothing. Of the contexts of each length the most frequent
+    ``max_contexts`` are kept, which bounds the model that every task holds; where a
+    context is missing, the next shorter one predicts."""
     known = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     share = known.groupBy("lang").agg((docs_per_language / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000

@@ -47,10 +47,14 @@ def difference(text: str | None, good: bytes, bad: bytes) -> float:
     return (b - a) / (a + b) if blocks else 0.0
 
 
-def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000, dictionary_bytes: int = 100_000) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000, dictionary_bytes: int = 100_000,
+          blocks_per_doc: int = 20) -> Model | None:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``:
     1 good, 0 bad); rows with a null or an empty text are left out. None unless
-    there is text of both kinds in both halves of the sample."""
+    there is text of both kinds in both halves of the sample.
+
+    A dictionary learns from about ``blocks_per_doc`` blocks of a longer text, evenly
+    spread over it, so that no long text dominates; the calibration reads whole texts."""
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(F.col("quality").isin(0, 1))
     n = dict(known.groupBy("quality").count().collect())
     if len(n) < 2:
@@ -66,8 +70,7 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 4_000, dicti
         for pdf in batches:
             for q, text in zip(pdf["quality"], pdf["text"]):
                 data = text.encode()
-                # At most 20 blocks of a text, evenly spread, so that no long one dominates.
-                starts = range(0, len(data), BLOCK * max(1, len(data) // (20 * BLOCK)))
+                starts = range(0, len(data), BLOCK * max(1, len(data) // (blocks_per_doc * BLOCK)))
                 yield pd.DataFrame({"quality": q, "block": [data[i:i + BLOCK] for i in starts]})
 
     blocks = sample.where(half == 0).select("quality", "text").mapInPandas(cut, "quality int, block binary").toPandas()
