@@ -1,5 +1,6 @@
 """Jobs write their tables and exports; exports read back exactly."""
 
+import gzip
 import os
 from collections import Counter
 
@@ -71,6 +72,17 @@ def test_delimited_round_trip_keeps_odd_values(spark):
         x for name in ("odd", "many", "empty") for x in (f"{name}.tsv", f".{name}.tsv.crc"))
 
 
+def test_compressed_export_is_one_gzip_file(spark):
+    df = spark.range(1000).selectExpr("id", "repeat('takrifan ', 50) AS definition").repartition(4)
+    ws = Workspace(spark)
+    target = export_single_file(df, ws.path("exports"), "words.csv.gz").replace("file:", "")
+    with gzip.open(target, "rt") as f:
+        header, *lines = f.read().splitlines()
+    assert header == "id,definition" and sorted(int(line.split(",")[0]) for line in lines) == list(range(1000))
+    assert os.path.getsize(target) < 50_000
+    assert as_rows(read_csv(spark, target, df.schema)) == as_rows(df)
+
+
 class AppendingFileSystem:
     """A local file system that joins files as HDFS does."""
 
