@@ -71,10 +71,11 @@ def examples(documents: DataFrame, listed: DataFrame) -> DataFrame:
     best = words.select(F.struct(F.size("w").alias("n"), "doc_id", "at").alias("place"), F.explode_outer(F.array_distinct("w")).alias("words")) \
         .where(F.col("words").isNotNull() & (F.col("place.n") >= MIN_EXAMPLE_WORDS)) \
         .groupBy("words").agg(F.min("place").alias("place"))
-    chosen = listed.join(best, "words", "left").select("words", "place.doc_id", "place.at")
-    found = chosen.where(F.col("at").isNotNull()).join(placed, ["doc_id", "at"])
-    return found.select("words", "sentence", "doc_id").unionByName(
-        chosen.where(F.col("at").isNull()).select("words", F.lit(None).cast("string").alias("sentence"), "doc_id"))
+    # Only words that have an example are looked up, and "best" is used once: it
+    # is the costly part.
+    found = best.join(listed, "words", "left_semi").select("words", "place.doc_id", "place.at") \
+        .join(placed, ["doc_id", "at"]).select("words", "sentence", "doc_id")
+    return listed.join(found, "words", "left")
 
 
 def tone(tokens: DataFrame, vocab: DataFrame, labels: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def test_usage_examples(spark, data_dir):
     assert {r.words: (r.sentence, r.doc_id) for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_examples_are_looked_for_once(spark):
+    documents = spark.createDataFrame([(1, "Satu dua tiga empat lima enam. Satu dua.")], "doc_id long, article string")
+    found = U.examples(documents, spark.createDataFrame([("dua",), ("tujuh",)], "words string"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("min(place") == 1
+    assert {tuple(r) for r in found.collect()} == {("dua", "Satu dua tiga empat lima enam.", 1), ("tujuh", None, None)}
+
+
 def test_word_trends(spark, data_dir):
     published = {r["doc_id"]: r["published_at"].date().replace(day=1) for r in brute.table(data_dir, "news_articles", ["doc_id", "published_at"])}
     counts = Counter((w, published[d]) for d, _, w in brute.tokens(data_dir))
