@@ -1,16 +1,15 @@
 """Extract category links, article links and article text from a site crawl.
 
-Pages are parsed by Arrow-batched pandas UDFs that return plain arrays of
-strings; positions, filters and per-page de-duplication are array
-expressions within each page's row, and the walk order across categories and
-the per-crawl article budget are joins and a rank-limited window (which Spark
-limits per group on the map side, so a crawl with millions of links never
-sends them all to one task).
+Pages are parsed by Python functions that return plain arrays of strings;
+positions, filters and per-page de-duplication are array expressions within
+each page's row, and the walk order across categories and the per-crawl
+article budget are joins and a rank-limited window (which Spark limits per
+group on the map side, so a crawl with millions of links never sends them all
+to one task).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,24 +23,19 @@ MAX_ARTICLES = 999
 _STRINGS = T.ArrayType(T.StringType())
 
 
-# The parsers are pure, but are declared non-deterministic so that the
-# optimizer never copies a parse into a pushed-down filter (which would parse
-# every page twice).
-def _menu_names(bodies: pd.Series) -> pd.Series:
-    return pd.Series([html.menu_category_names(b) if isinstance(b, str) else None for b in bodies])
+def _page_parser(parse):
+    """A column function that applies ``parse`` to every page body.
 
+    Pages are large, so Python gets a hundred at a time, not the thousands of an
+    Arrow batch. The parsers are pure, but are declared non-deterministic so that
+    the optimizer never copies a parse into a pushed-down filter (which would
+    parse every page twice)."""
+    return F.udf(lambda body: None if body is None else parse(body), _STRINGS, useArrow=False).asNondeterministic()
 
-def _hrefs(bodies: pd.Series) -> pd.Series:
-    return pd.Series([html.link_hrefs(b) if isinstance(b, str) else None for b in bodies])
 
-
-def _paragraphs(bodies: pd.Series) -> pd.Series:
-    return pd.Series([html.article_paragraphs(b) if isinstance(b, str) else None for b in bodies])
-
-
-menu_names = F.pandas_udf(_menu_names, _STRINGS).asNondeterministic()
-hrefs = F.pandas_udf(_hrefs, _STRINGS).asNondeterministic()
-paragraphs = F.pandas_udf(_paragraphs, _STRINGS).asNondeterministic()
+menu_names = _page_parser(html.menu_category_names)
+hrefs = _page_parser(html.link_hrefs)
+paragraphs = _page_parser(html.article_paragraphs)
 
 
 def latest_site_pages(site_pages: DataFrame) -> DataFrame:

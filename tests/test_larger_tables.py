@@ -2,6 +2,7 @@
 
 import re
 
+from sparklex.operators import crawl as C
 from sparklex.operators.lexicon import salted_join
 
 
@@ -15,3 +16,10 @@ def test_salted_joins_compare_one_number(spark):
     joined = salted_join(rows, lookup, "k", rows.groupBy("k").count().toDF("k", "n"), ["id"])
     assert re.search(r"Join \[_number#\d+L\], \[_key_number#\d+L\], Inner", plan(joined))
     assert [tuple(r) for r in joined.collect()] == [("a", 1, 5)]
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    pages = spark.createDataFrame([(1, "u", 200, "<article><p>a</p></article>"), (1, "v", 200, None)], "crawl_id int, url string, status int, body string")
+    for job in (C.article_text, C.article_links, C.category_links):
+        assert "BatchEvalPython" in plan(job(pages)) and "ArrowEvalPython" not in plan(job(pages))
+    assert [tuple(r) for r in C.article_text(pages).collect()] == [(1, "u", "a")]
