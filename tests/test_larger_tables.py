@@ -1,7 +1,9 @@
 """What keeps jobs fast and small when the tables grow."""
 
+import gc
 import re
 
+from sparklex.functions import html as H
 from sparklex.operators import crawl as C
 from sparklex.operators.lexicon import salted_join
 
@@ -23,3 +25,14 @@ def test_pages_reach_python_in_small_batches(spark):
     for job in (C.article_text, C.article_links, C.category_links):
         assert "BatchEvalPython" in plan(job(pages)) and "ArrowEvalPython" not in plan(job(pages))
     assert [tuple(r) for r in C.article_text(pages).collect()] == [(1, "u", "a")]
+
+
+def test_page_trees_have_no_cycles():
+    H.parse("<p>a</p>")
+    gc.collect()
+    gc.disable()
+    try:
+        H.parse("<div><p>a<p>b</div>" * 10)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
