@@ -5,6 +5,7 @@ import re
 
 from sparklex.functions import html as H
 from sparklex.operators import crawl as C
+from sparklex.operators import tokens as TK
 from sparklex.operators.lexicon import salted_join
 
 
@@ -36,3 +37,11 @@ def test_page_trees_have_no_cycles():
         assert gc.collect() == 0
     finally:
         gc.enable()
+
+
+def test_word_spread_deals_out_documents_before_it_counts(spark):
+    tokens = spark.createDataFrame([(1, "x")], "doc_id long, words string")
+    docs = spark.createDataFrame([(1, None)], "doc_id long, published_at timestamp_ntz")
+    counting = plan(TK.word_spread(tokens, docs))
+    assert re.search(r"hashpartitioning\(doc_id#\d+L, \d+\), REPARTITION_BY_COL", counting)
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L, words", counting)
