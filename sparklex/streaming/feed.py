@@ -114,7 +114,7 @@ RECORDS_LOG = _fields(("key", S), ("words", S), ("fields", PROPS))
 
 def _earlier(found: DataFrame, seen: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """The rows of ``found`` whose keys aren't in ``seen``, or only with a later ``order``."""
-    known = seen.groupBy(*keys).agg(F.min(order).alias("_known"))
+    known = seen.groupBy(*keys).agg(F.min(order).alias("_known")).hint("merge")
     return found.join(known, keys, "left").where(F.col("_known").isNull() | (order < F.col("_known"))).select(*found.columns)
 
 
@@ -139,6 +139,7 @@ class RecordSink:
         Only first rows of new words and new (word, tag) pairs are logged, and
         those that a late file brings although they come before the known ones.
         So both logs grow with the state and late files, not with the history.
+        Words, keys and tags grow with the feed, so no join may broadcast them.
         """
         rows = K.loadable(typed_feed(batch))
         seen = self.firsts.read(before=batch_id)
@@ -150,14 +151,14 @@ class RecordSink:
         keyed = K.assign_keys(self.firsts.read(before=batch_id + 1).where(F.col("batch_id") == batch_id)
                               .select("words", *K.FEED_ORDER), known, K.FEED_ORDER, ws)
         self.keys.write(keyed.where("is_new"), batch_id)
-        touched = rows.select("words").distinct()
+        touched = rows.select("words").distinct().hint("merge")
         all_firsts = K.first_rows(self.firsts.read(before=batch_id + 1).drop("batch_id")
                                   .join(touched, "words", "left_semi"))
         all_tags = self.tags.read(before=batch_id + 1).drop("batch_id").join(touched, "words", "left_semi")
         tags = all_tags.groupBy("words", "pos_tag").agg(F.min("first").alias("first"))
         recs = K.records(all_firsts, K.merged_tags(tags))
         keys = self.known_keys(before=batch_id + 1).join(touched, "words", "left_semi")
-        self.records_log.write(recs.join(keys, "words").select("key", "words", "fields"), batch_id)
+        self.records_log.write(recs.join(keys.hint("merge"), "words").select("key", "words", "fields"), batch_id)
 
     def compact(self, through: int) -> None:
         """Snapshot the current records as of committed batch ``through``."""

@@ -5,8 +5,11 @@ import re
 
 from sparklex.functions import html as H
 from sparklex.operators import crawl as C
+from sparklex.operators import keys as K
 from sparklex.operators import tokens as TK
 from sparklex.operators.lexicon import salted_join
+from sparklex.sources.workspace import Workspace
+from sparklex.streaming import feed
 
 
 def plan(df):
@@ -45,3 +48,10 @@ def test_word_spread_deals_out_documents_before_it_counts(spark):
     counting = plan(TK.word_spread(tokens, docs))
     assert re.search(r"hashpartitioning\(doc_id#\d+L, \d+\), REPARTITION_BY_COL", counting)
     assert not re.search(r"hashpartitioning\(doc_id#\d+L, words", counting)
+
+
+def test_no_table_that_grows_with_the_feed_is_broadcast(spark):
+    words = spark.createDataFrame([("a", 1, "a_1", 1)], "words string, seq long, key string, at int")
+    new = K.assign_keys(words.select("words", "at"), words.select("words", "seq", "key").where("seq > 1"), ["at"], Workspace(spark))
+    assert [tuple(r) for r in new.collect()] == [("a", 1, "a_1", True)]
+    assert "BroadcastHashJoin" not in plan(feed._earlier(words, words, ["words"], words["at"]))
