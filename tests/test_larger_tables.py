@@ -24,6 +24,14 @@ def test_salted_joins_compare_one_number(spark):
     assert [tuple(r) for r in joined.collect()] == [("a", 1, 5)]
 
 
+def test_phrases_from_written_capitalised_words(spark, tmp_path):
+    cased = spark.createDataFrame([(1, "Kuala Lumpur dan KUALA Terengganu"), (2, "")], "doc_id long, text string")
+    TK.candidate_arrays(cased).write.parquet(f"{tmp_path}/cands")
+    written = spark.read.parquet(f"{tmp_path}/cands")
+    for job in (TK.entity_candidates, TK.candidate_phrases):
+        assert sorted(job(written).collect()) == sorted(job(cased).collect()) != []
+
+
 def test_pages_reach_python_in_small_batches(spark):
     pages = spark.createDataFrame([(1, "u", 200, "<article><p>a</p></article>"), (1, "v", 200, None)], "crawl_id int, url string, status int, body string")
     for job in (C.article_text, C.article_links, C.category_links):
