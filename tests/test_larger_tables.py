@@ -8,6 +8,7 @@ from sparklex.operators import crawl as C
 from sparklex.operators import keys as K
 from sparklex.operators import tokens as TK
 from sparklex.operators.lexicon import salted_join
+from sparklex.plans.entities import EntityRun
 from sparklex.sources.workspace import Workspace
 from sparklex.streaming import feed
 
@@ -32,6 +33,12 @@ def test_phrases_from_written_capitalised_words(spark, tmp_path):
         assert sorted(job(written).collect()) == sorted(job(cased).collect()) != []
 
 
+def test_named_words_and_phrases_are_found_once(spark, sf001):
+    run = EntityRun(spark, sf001)
+    run.mentions()
+    assert run.ws.has("named")
+
+
 def test_pages_reach_python_in_small_batches(spark):
     pages = spark.createDataFrame([(1, "u", 200, "<article><p>a</p></article>"), (1, "v", 200, None)], "crawl_id int, url string, status int, body string")
     for job in (C.article_text, C.article_links, C.category_links):
