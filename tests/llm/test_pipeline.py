@@ -33,3 +33,11 @@ def test_columns_with_clashing_names_stay(spark):
     assert got[1].text == rows[0][1] and got[2].text == "another end here"
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows)
+
+
+def test_python_gets_few_texts_at_a_time(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, "a")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    seen, before = [], spark.conf.get(corpus_pipeline.BATCH_SIZE)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look", lambda spark, docs, _: seen.append(spark.conf.get(corpus_pipeline.BATCH_SIZE)) or docs)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert seen == ["1000"] and spark.conf.get(corpus_pipeline.BATCH_SIZE) == before
