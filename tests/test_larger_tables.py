@@ -70,3 +70,10 @@ def test_no_table_that_grows_with_the_feed_is_broadcast(spark):
     new = K.assign_keys(words.select("words", "at"), words.select("words", "seq", "key").where("seq > 1"), ["at"], Workspace(spark))
     assert [tuple(r) for r in new.collect()] == [("a", 1, "a_1", True)]
     assert "BroadcastHashJoin" not in plan(feed._earlier(words, words, ["words"], words["at"]))
+
+
+def test_written_tables_are_read_in_order(spark):
+    ws = Workspace(spark)
+    # The later files are larger.
+    ws.write(spark.range(0, 40_000, numPartitions=4).selectExpr("id", "repeat(uuid(), CAST(id / 10000 AS INT)) AS text"), "rows")
+    assert [r.id for r in ws.in_order("rows").select("id").collect()] == list(range(40_000))
