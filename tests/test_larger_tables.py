@@ -1,8 +1,11 @@
 """What keeps jobs fast and small when the tables grow."""
 
 import gc
+import glob
 import re
 
+import pyarrow.parquet as pq
+
 from sparklex.functions import html as H
 from sparklex.operators import crawl as C
 from sparklex.operators import keys as K
@@ -77,3 +80,10 @@ def test_written_tables_are_read_in_order(spark):
     # The later files are larger.
     ws.write(spark.range(0, 40_000, numPartitions=4).selectExpr("id", "repeat(uuid(), CAST(id / 10000 AS INT)) AS text"), "rows")
     assert [r.id for r in ws.in_order("rows").select("id").collect()] == list(range(40_000))
+
+
+def test_stages_keep_no_value_ranges(spark):
+    ws = Workspace(spark)
+    assert ws.write(spark.range(10), "rows").count() == 10
+    files = glob.glob(ws.path("rows").removeprefix("file:") + "/part-*")
+    assert files and not any(pq.read_metadata(f).row_group(0).column(0).is_stats_set for f in files)
