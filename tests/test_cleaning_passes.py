@@ -5,6 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from sparklex.functions import text as T
+from sparklex.operators import tokens as TK
+from sparklex.sources.tables import deal_out
 
 
 def one_rule_at_a_time(c, lower):
@@ -33,3 +35,19 @@ def test_cleaning_equals_one_rule_at_a_time(spark):
 def test_cleaning_takes_few_passes(spark):
     cleaned = spark.createDataFrame([("a",)], "t string").select(T.clean_text(F.col("t")).alias("c"))
     assert cleaned._jdf.queryExecution().analyzed().toString().count("regexp_replace(") <= 5
+
+
+def test_plain_words_are_left_alone(spark):
+    df = spark.createDataFrame([("-Ini (satu\ndua) e-mel, ke-dua\tmana-mana covid-",)], "t string")
+    cleaned = df.select(T.clean_text(F.col("t")).alias("c"))
+    assert cleaned.first().c == "ini -mel kedua mana-mana covid"
+    # One pass goes over the whole text, the others over its pieces.
+    assert "transform(split(regexp_replace(lower(t#" in cleaned._jdf.queryExecution().analyzed().toString()
+
+
+def test_articles_are_dealt_out_evenly(spark):
+    articles = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('kata ', 50) AS article")
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [r["count"] for r in TK.distinct_documents(deal_out(articles, "doc_id"))
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 * cores and max(sizes) < 2 * 2000 / len(sizes)

@@ -10,7 +10,7 @@ from sparklex.functions import html as H
 from sparklex.operators import crawl as C
 from sparklex.operators import keys as K
 from sparklex.operators import tokens as TK
-from sparklex.operators.lexicon import salted_join
+from sparklex.operators.lexicon import salted_join, to_occurrences
 from sparklex.plans.entities import EntityRun
 from sparklex.sources.workspace import Workspace
 from sparklex.streaming import feed
@@ -87,3 +87,10 @@ def test_stages_keep_no_value_ranges(spark):
     assert ws.write(spark.range(10), "rows").count() == 10
     files = glob.glob(ws.path("rows").removeprefix("file:") + "/part-*")
     assert files and not any(pq.read_metadata(f).row_group(0).column(0).is_stats_set for f in files)
+
+
+def test_occurrences_are_joined_in_small_shares(spark):
+    tokens = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "0 AS pos", "concat('kata', id) AS words")
+    tags = tokens.selectExpr("words", "'kata nama' AS pos_tag")
+    joined = to_occurrences(tokens, tags, ("pos_tag",), tokens.selectExpr("words", "1L AS n"))
+    assert joined.count() == 1000 and joined.rdd.getNumPartitions() >= 8
