entity_network: shuffle the words of a phrase as one text

Symptom: entity_network shuffled 388 MB for 0.04 GB of input.
Evidence: The largest exchange moved 1.68 million places where a phrase may start, each with an array of up to five words, and wrote 119 MB.
Fix: The words travel as one text and are split again after the join. They hold no spaces, so nothing is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 800 s, shuffle 4.15 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 4733 -> 4058 s, shuffle 24.95 -> 16.02 GB, spill 3.20 -> 3.19 GB, read 9.13 -> 7.77 GB, longest task 102 -> 91 s, peak JVM execution memory of a task 867 -> 876 MB; with hot keys, at 1 GB of input CPU 867 -> 754 s, shuffle 4.15 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -123,7 +123,9 @@ def phrases_for_titles(cased: DataFrame, titles: DataFrame, max_words: int = MAX
     windows = phrase_windows(cands, max_words).withColumn("first", first_word(F.col("run")[0]))
     counts = entity_candidates(cands).groupBy(first_word(T.title_case(F.col("words"))).alias("first")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    return window_phrases(salted_join(windows, index, "first", counts, ["doc_id", "start_pos"]))
+    # As one text, the words of a window take less room in the shuffle than as an array.
+    found = salted_join(windows.withColumn("run", F.array_join("run", " ")), index, "first", counts, ["doc_id", "start_pos"])
+    return window_phrases(found.withColumn("run", F.split("run", " ")))
 
 
 def collocations(cleaned: DataFrame, workspace) -> DataFrame:
