@@ -42,6 +42,20 @@ def test_named_words_and_phrases_are_found_once(spark, sf001):
     assert run.ws.has("named")
 
 
+def test_phrases_are_looked_for_once(spark, tmp_path, monkeypatch):
+    found, look = [], TK.phrases_for_titles
+    monkeypatch.setattr(TK, "phrases_for_titles", lambda *a: found.append(1) or look(*a))
+    # Made up for the test: an article that comes twice, one without text, a title that nobody names.
+    page = lambda title: f'"{title}": {{"title": "{title}", "extract": "x", "categories": [{{"title": "bandar"}}]}}'
+    spark.createDataFrame([(1, "Di Kuala Lumpur dan Kuala Terengganu"), (1, "Di Kuala Lumpur dan Kuala Terengganu"), (2, None), (3, "Kuala")],
+                          "doc_id long, article string").write.parquet(f"{tmp_path}/news_articles.parquet")
+    spark.createDataFrame([(1, 200, f'{{"query": {{"pages": {{{page("Kuala Lumpur")}, {page("Kuala")}, {page("Kuala Lipis")}}}}}}}'), (2, 200, None)],
+                          "request_id long, status int, response string").write.parquet(f"{tmp_path}/encyclopedia_responses.parquet")
+    run = EntityRun(spark, str(tmp_path))
+    assert sorted(map(tuple, run.mentions().collect())) == [("Kuala", 1, 1, 1), ("Kuala", 1, 4, 1), ("Kuala", 3, 0, 1), ("Kuala Lumpur", 1, 1, 2)]
+    assert sorted(r.words for r in run.entities().collect()) == ["Kuala", "Kuala Lumpur"] and len(found) == 1
+
+
 def test_pages_reach_python_in_small_batches(spark):
     pages = spark.createDataFrame([(1, "u", 200, "<article><p>a</p></article>"), (1, "v", 200, None)], "crawl_id int, url string, status int, body string")
     for job in (C.article_text, C.article_links, C.category_links):
