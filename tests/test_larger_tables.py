@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from sparklex.functions import html as H
 from sparklex.operators import crawl as C
+from sparklex.operators import entities as E
 from sparklex.operators import keys as K
 from sparklex.operators import tokens as TK
 from sparklex.operators.lexicon import salted_join, to_occurrences
@@ -56,6 +57,21 @@ def test_phrases_are_looked_for_once(spark, tmp_path, monkeypatch):
     assert sorted(r.words for r in run.entities().collect()) == ["Kuala", "Kuala Lumpur"] and len(found) == 1
 
 
+def test_lookups_are_shuffled_once(spark):
+    words = spark.createDataFrame([("KUALA",), ("Kuala",), ("Shah_alam",), ("Perak",), (None,)], "words string")
+    phrases = spark.createDataFrame([("Kuala_Lumpur",), ("Kuala_Lumpur",), ("Shah_alam",), ("Kuala_Lipis",), (None,)], "phrase string")
+    # Made up for the test: pages found, missing, without a title and with another title's underscore.
+    pages = '{"query": {"pages": {"1": {"title": "Kuala Lumpur"}, "-1": {"title": "Shah alam", "missing": ""}, "2": {"title": null}, "3": {"title": "Kuala_Lipis"}, "4": {"title": "Ipoh"}}}}'
+    responses = spark.createDataFrame([(1, 200, pages), (1, 200, pages), (2, 404, pages.replace("Ipoh", "Perak")), (3, 200, None)],
+                                      "request_id long, status int, response string")
+    lookups = E.lookup_requests(words, phrases, responses)
+    assert not lookups.schema["kind"].nullable and not lookups.schema["answered"].nullable
+    assert "Join" not in plan(lookups) and plan(lookups).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, lookups.collect()), key=str) == sorted([
+        ("Kuala", "word", False), ("Shah_alam", "word", True), ("Perak", "word", False), (None, "word", False),
+        ("Kuala_Lumpur", "phrase", True), ("Shah_alam", "phrase", True), ("Kuala_Lipis", "phrase", False), (None, "phrase", False)], key=str)
+
+
 def test_pages_reach_python_in_small_batches(spark):
     pages = spark.createDataFrame([(1, "u", 200, "<article><p>a</p></article>"), (1, "v", 200, None)], "crawl_id int, url string, status int, body string")
     for job in (C.article_text, C.article_links, C.category_links):
